@@ -100,14 +100,16 @@ def with_daily_stats(daily: DataFrame, n: int | None = None) -> DataFrame:
     return out
 
 
-EMPTY_DAY = {
-    "n_rows": F.lit(0),
-    "n_priced": F.lit(0),
-    "n_negative": F.lit(0),
-    "negative_sum": F.lit(0.0),
-    "longest_run": F.lit(0),
-    "spread": F.lit(0.0),
-}
+def empty_day() -> dict:
+    """Values of a day without rows: zero counts, a 0 spread and a 0 run."""
+    return {
+        "n_rows": F.lit(0),
+        "n_priced": F.lit(0),
+        "n_negative": F.lit(0),
+        "negative_sum": F.lit(0.0),
+        "longest_run": F.lit(0),
+        "spread": F.lit(0.0),
+    }
 
 
 def daily_price_stats(rows: DataFrame, by=("node", "market"), n: int | None = None, fill: bool = True) -> DataFrame:
@@ -118,7 +120,7 @@ def daily_price_stats(rows: DataFrame, by=("node", "market"), n: int | None = No
     """
     daily = with_daily_stats(daily_observations(rows, by), n).drop("obs")
     if fill:
-        daily = fill_gaps(daily, list(by), "day", "1 day", EMPTY_DAY)
+        daily = fill_gaps(daily, list(by), "day", "1 day", empty_day())
     return daily
 
 
