@@ -1,7 +1,7 @@
 -- Daily top-bottom spread per node, day-ahead market, tb = 4 (n = 4 hourly prices).
 WITH rows AS (
     SELECT DISTINCT node, intervalstarttime AS ts_utc,
-           CASE WHEN isnan(lmp) THEN NULL ELSE lmp END AS lmp,
+           CASE WHEN CAST(lmp AS VARCHAR) = 'nan' THEN NULL ELSE lmp END AS lmp,
            CAST(timezone('America/Los_Angeles', intervalstarttime) AS DATE) AS day
     FROM lmp WHERE market_run_id = 'DAM'
 ), ranked AS (

@@ -33,7 +33,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             return int(v.timestamp() * 1_000_000)
@@ -71,7 +71,8 @@ def duck_rows(con, sql: str, digits: int = 6):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else (x if x is not None else 0))
+                 for x in row)
 
 
 def assert_same(spark_df: DataFrame, con, sql: str, digits: int = 6):
