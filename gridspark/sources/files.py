@@ -9,9 +9,6 @@ are ignored, as Spark ignores hidden files.
 
 from __future__ import annotations
 
-import io
-import zipfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,22 +61,6 @@ def _cast_text(value, dtype: T.DataType):
     return value.try_cast(dtype)
 
 
-def _frames_from_bytes(name: str, content: bytes, names, member_suffix: str):
-    import pandas as pd
-
-    def read_csv(data: bytes):
-        frame = pd.read_csv(io.BytesIO(data), dtype=str, keep_default_na=False, na_values=[""], encoding="utf-8")
-        return frame.reindex(columns=names)
-
-    if name.lower().endswith(".zip"):
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            for member in sorted(zf.namelist()):
-                if member.lower().endswith(member_suffix):
-                    yield read_csv(zf.read(member))
-    elif name.lower().endswith(member_suffix):
-        yield read_csv(content)
-
-
 def scan_zip_archives(spark: SparkSession, path: str, schema, member_suffix: str = ".csv") -> DataFrame:
     """Read a folder of ZIP archives (and loose CSV files) into one table, matching columns by name.
 
@@ -93,12 +74,27 @@ def scan_zip_archives(spark: SparkSession, path: str, schema, member_suffix: str
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{zip,csv,ZIP,CSV}").load(path)
 
     def unpack(batches):
+        # Self-contained so that executors need only pandas, not this package.
+        import io
+        import zipfile
+
         import pandas as pd
 
+        def read_csv(data: bytes):
+            frame = pd.read_csv(io.BytesIO(data), dtype=str, keep_default_na=False, na_values=[""], encoding="utf-8")
+            frame = frame.reindex(columns=names)
+            return frame.astype(object).where(pd.notna(frame), None)
+
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                for frame in _frames_from_bytes(name, content, names, member_suffix):
-                    yield frame.astype(object).where(pd.notna(frame), None)
+                lower = name.lower()
+                if lower.endswith(".zip"):
+                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                        for member in sorted(zf.namelist()):
+                            if member.lower().endswith(member_suffix):
+                                yield read_csv(zf.read(member))
+                elif lower.endswith(member_suffix):
+                    yield read_csv(content)
 
     text = files.select("path", "content").mapInPandas(unpack, text_schema)
     return text.select(*[_cast_text(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
