@@ -177,7 +177,6 @@ def revenue_waterfall(market_revenue: DataFrame, fleet_capacity: DataFrame, curr
         F.row_number().over(w).cast("int").alias("position"), display_label("code").alias("label"),
         F.col("delta").alias("value"), "ref",
     )
-    spark = market_revenue.sparkSession
     ref_label = period_label(ref_start, ref_end, " to ")
     curr_label = period_label(curr_start, curr_end, " to ")
     opening = ranked.agg(F.coalesce(F.sum("ref"), F.lit(0.0)).alias("value")).select(
@@ -188,7 +187,6 @@ def revenue_waterfall(market_revenue: DataFrame, fleet_capacity: DataFrame, curr
         (F.col("n") + 1).cast("int").alias("position"), F.lit(curr_label).alias("label"),
         F.lit(None).cast("double").alias("value"),
     )
-    del spark
     return opening.unionByName(ranked.select("position", "label", "value")).unionByName(closing)
 
 
