@@ -23,3 +23,8 @@ def sum_skip_null(*cols: Column) -> Column:
     for c in cols:
         out = out + F.coalesce(c, F.lit(0.0))
     return out
+
+
+def pct_change(ref: Column, curr: Column) -> Column:
+    """``100 * (curr - ref) / ref``; a negative reference flips the sign; null when ``ref`` is 0 or null."""
+    return F.when(ref != 0, F.lit(100.0) * (curr - ref) / ref)

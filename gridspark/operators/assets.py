@@ -346,11 +346,29 @@ def intersect_keys(spark: SparkSession, key_sets, name: str = "node") -> DataFra
     return out
 
 
+def key_filter_join(df: DataFrame, keys: DataFrame, on, carry: bool = False) -> DataFrame:
+    """Keep the rows of ``df`` whose ``on`` columns match a key row.
+
+    A left semi join by default; with ``carry`` an inner join that also brings the key
+    table's other columns.  Null keys never match.  Adaptive execution broadcasts the key side
+    when its measured size is small and shuffles otherwise.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    cond = None
+    for c in on:
+        x = F.col(c).isNotNull()
+        cond = x if cond is None else cond & x
+    keys = keys.where(cond)
+    if carry:
+        return df.join(keys, on, "inner")
+    return df.join(keys.select(*on).distinct(), on, "left_semi")
+
+
 def prices_for_keys(lmp: DataFrame, keys: DataFrame, market: str) -> DataFrame:
     """Distinct intervals of one market at the given nodes: node, ts_utc, timestamp, lmp."""
     from gridspark.operators.prices import distinct_intervals, price_rows
 
-    raw = lmp.join(keys, "node", "left_semi")
+    raw = key_filter_join(lmp, keys, "node")
     return distinct_intervals(price_rows(raw, market)).select("node", "ts_utc", "timestamp", "lmp")
 
 

@@ -98,3 +98,24 @@ def scan_zip_archives(spark: SparkSession, path: str, schema, member_suffix: str
 
     text = files.select("path", "content").mapInPandas(unpack, text_schema)
     return text.select(*[_cast_text(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Report kinds of the market operator's archive service and the schema each is read with.
+REPORT_SCHEMAS = {"master_list": "master_list", "resource_node": "resource_nodes"}
+
+
+def scan_report_archives(spark: SparkSession, path: str, report: str = "master_list", resource_id: str | None = None,
+                         agg_type: str | None = None, resource_type: str | None = None) -> DataFrame:
+    """Read landed report archives of one kind; the report service's selectors become filters.
+
+    ``resource_id``, ``agg_type`` and ``resource_type`` keep rows with those values; None keeps all.
+    """
+    from gridspark.sources.tables import RAW_SCHEMAS
+
+    if report not in REPORT_SCHEMAS:
+        raise ValueError(f"report must be one of {sorted(REPORT_SCHEMAS)}, got {report!r}")
+    df = scan_zip_archives(spark, path, RAW_SCHEMAS[REPORT_SCHEMAS[report]])
+    for col, value in (("RESOURCE_ID", resource_id), ("RESOURCE_AGG_TYPE", agg_type), ("RESOURCE_TYPE", resource_type)):
+        if value is not None and col in df.columns:
+            df = df.where(F.col(col) == F.lit(value))
+    return df

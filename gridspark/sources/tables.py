@@ -83,3 +83,34 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, required=()) -> DataFrame:
     df = spark.read.parquet(table_path(tables_dir, name))
     return require_columns(df, required, name)
+
+
+def read_source(spark: SparkSession, table: str | None = None, sql: str | None = None, jdbc: dict | None = None,
+                required=(), dataset: str = "source") -> DataFrame:
+    """Load a warehouse table, a query result or a JDBC table, configured entirely by the caller.
+
+    Exactly one of ``table`` (a catalog name), ``sql`` (a statement Spark runs) or ``jdbc``
+    (options for Spark's JDBC source: ``url``, ``dbtable`` or ``query``, credentials, and
+    ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` for parallel reads) is given.
+    """
+    given = [x for x in (table, sql, jdbc) if x]
+    if len(given) != 1:
+        raise ValueError("give exactly one of table, sql or jdbc")
+    if table:
+        df = spark.table(table)
+    elif sql:
+        df = spark.sql(sql)
+    else:
+        df = spark.read.format("jdbc").options(**jdbc).load()
+    return require_columns(df, required, dataset)
+
+
+def union_by_name(frames) -> DataFrame:
+    """UNION ALL aligned by column name; a column absent from a frame is null there."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("at least one DataFrame is needed")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
