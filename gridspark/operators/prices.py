@@ -269,26 +269,23 @@ def negative_price_hour_profile(lmp: DataFrame, market: str = "da") -> DataFrame
 def da_rt_price_difference(lmp: DataFrame) -> DataFrame:
     """Hourly real-time mean minus day-ahead price per node.
 
-    Both sides are aggregated on ``(node, hour_utc)``, so the join reuses their partitioning
-    and adds no shuffle.  Hours are UTC hours, so the two autumn 01:00 hours stay apart.
+    Both markets are read in one scan and grouped together on ``(node, UTC hour)``: the
+    day-ahead price is the row starting at the hour, the real-time rows are gathered as a set
+    of distinct ``(interval, price)`` pairs (at most 12 per hour).  One shuffle, no join.
+    Hours are UTC hours, so the two autumn 01:00 hours stay apart.
     """
-    rows = price_rows(lmp)
-    da = (
-        rows.where(F.col("market") == "da")
-        .groupBy("node", F.col("ts_utc").alias("hour_utc"))
-        .agg(F.max("lmp").alias("da_lmp"))
-        .where(F.col("da_lmp").isNotNull())
-    )
-    rt = (
-        rows.where(F.col("market") == "rt")
-        .groupBy("node", utc_hour_start("ts_utc").alias("hour_utc"))
-        .agg(F.collect_set(F.struct(F.col("ts_utc"), F.col("lmp"))).alias("obs"))
+    rows = price_rows(lmp).withColumn("hour_utc", utc_hour_start("ts_utc"))
+    is_da = (F.col("market") == "da") & (F.col("ts_utc") == F.col("hour_utc"))
+    is_rt = F.col("market") == "rt"
+    hourly = rows.groupBy("node", "hour_utc").agg(
+        F.max(F.when(is_da, F.col("lmp"))).alias("da_lmp"),
+        F.collect_set(F.when(is_rt, F.struct(F.col("ts_utc"), F.col("lmp")))).alias("obs"),
     )
     present = A.non_null_values("obs")
-    rt = rt.select(
-        "node", "hour_utc", A.mean_of(present).alias("rt_mean"), F.size(present).cast("long").alias("n_rt")
-    ).where(F.col("n_rt") > 0)
-    return da.join(rt, ["node", "hour_utc"], "inner").select(
+    out = hourly.select(
+        "node", "hour_utc", "da_lmp", A.mean_of(present).alias("rt_mean"), F.size(present).cast("long").alias("n_rt")
+    ).where(F.col("da_lmp").isNotNull() & (F.col("n_rt") > 0))
+    return out.select(
         "node",
         "hour_utc",
         market_time("hour_utc").alias("timestamp"),
