@@ -407,3 +407,24 @@ def approx_negative_node_count(lmp: DataFrame, rsd: float = 0.005) -> DataFrame:
     rows = price_rows(lmp, "rt")
     neg_node = F.when(F.col("lmp") < 0, F.col("node"))
     return rows.groupBy("day").agg(F.approx_count_distinct(neg_node, rsd).cast("long").alias("n_nodes_negative"))
+
+
+# ---------------------------------------------------------------- basis
+
+
+def node_basis_to_hub(lmp: DataFrame, hub: str = "HUB_MERIDIAN-APND", market: str = "da") -> DataFrame:
+    """Daily locational basis: each node's mean price minus the trading hub's mean price that local day.
+
+    A battery sited at a node earns the node's price, while hedges settle at the hub; the basis
+    shows where congestion and losses work for or against a site.  The hub series has one row
+    per day, bounded by the calendar, so it is broadcast to the node days.
+    """
+    daily = daily_observations(price_rows(lmp, market), by=("node",))
+    present = A.non_null_values("obs")
+    means = daily.select("node", "day", A.mean_of(present).alias("mean_lmp")).where(F.col("mean_lmp").isNotNull())
+    hub_days = means.where(F.col("node") == F.lit(hub)).select("day", F.col("mean_lmp").alias("hub_mean"))
+    nodes = means.where(F.col("node") != F.lit(hub))
+    return nodes.join(F.broadcast(hub_days), "day", "inner").select(
+        "node", "day", F.col("mean_lmp").alias("node_mean"), "hub_mean",
+        (F.col("mean_lmp") - F.col("hub_mean")).alias("basis"),
+    )

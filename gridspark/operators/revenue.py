@@ -302,3 +302,15 @@ def regulation_kpi(anc_prices: DataFrame, market_volume: DataFrame, periods, mar
 def regulation_prices(anc_prices: DataFrame, market_volume: DataFrame, start, end, market: str = "da") -> DataFrame:
     """Regulation prices KPI over one period, in $/MW."""
     return regulation_kpi(anc_prices, market_volume, [("p", start, end)], market).select("value")
+
+
+def revenue_mix_monthly(market_revenue: DataFrame) -> DataFrame:
+    """Fleet revenue per local month and service group, with the share earned from ancillary services.
+
+    ``as_share`` is AS revenue over the month's total; null when the total is 0.
+    """
+    rows = revenue_rows(market_revenue).withColumn("group", service_group("market"))
+    sums = [F.coalesce(F.sum(F.when(F.col("group") == g, F.col("revenue"))), F.lit(0.0)).alias(g) for g in GROUPS]
+    monthly = rows.groupBy(F.trunc("day", "month").alias("month")).agg(*sums)
+    total = F.col("da_energy") + F.col("rt_energy") + F.col("as")
+    return monthly.select("month", *GROUPS, total.alias("total"), safe_divide(F.col("as"), total).alias("as_share"))

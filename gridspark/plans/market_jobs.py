@@ -318,3 +318,11 @@ def prices_for_node_union(spark, tables_dir, market="da"):
 
 def prices_for_node_intersection(spark, tables_dir, market="da"):
     return assets.prices_for_node_intersection(_t(spark, tables_dir, "lmp"), _node_sets(spark, tables_dir), market)
+
+
+def node_basis_to_hub(spark, tables_dir, hub="HUB_MERIDIAN-APND", market="da"):
+    return prices.node_basis_to_hub(_t(spark, tables_dir, "lmp"), hub, market)
+
+
+def revenue_mix_monthly(spark, tables_dir):
+    return revenue.revenue_mix_monthly(_t(spark, tables_dir, "market_revenue"))

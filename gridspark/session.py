@@ -29,3 +29,29 @@ def output_dir(spark: SparkSession, *parts: str, run_id: str | None = None) -> s
     """A folder under the shared folder for one job's output; a fresh run id when none is given."""
     base = os.path.join(shared_dir(spark), "gridspark", *parts)
     return os.path.join(base, run_id) if run_id is not None else os.path.join(base, uuid.uuid4().hex)
+
+
+# Settings suited to these jobs on a large cluster.  The library never sets them itself;
+# pass them to the session builder (or spark-submit --conf) when creating the session.
+RECOMMENDED_CONF = {
+    # Re-plan at stage boundaries: coalesce small shuffle partitions, split skewed ones, and
+    # switch a join to broadcast only when the measured side is small.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Daily interval sets are aggregated by ObjectHashAggregate; keep the hash path for many groups per task.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Scan splits near the advisory shuffle size.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state for deduplication lives in RocksDB, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def builder_with_recommended_conf(builder):
+    """Apply ``RECOMMENDED_CONF`` to a ``SparkSession.Builder``."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return builder
