@@ -6,8 +6,9 @@ keeps the set of distinct ``(interval, price)`` pairs, at most 300 per day.  Ded
 the raw feed must remember every key it has written, so its state grows with the table; it is
 kept in the state store under the checkpoint, partitioned by key.
 
-Results go to Parquet tables.  Aggregates are upserted by key from ``foreachBatch``; a
-replayed batch after a restart rewrites the same rows, so nothing is counted twice.  Append
+Results go to Parquet tables.  Aggregates are upserted by key from ``foreachBatch`` into tables
+partitioned by local day, so a late row rewrites only its day; a replayed batch after a restart
+rewrites the same rows, so nothing is counted twice.  Append
 sinks use Spark's file sink, whose log makes each batch's files visible exactly once.
 """
 
@@ -61,7 +62,6 @@ def daily_interval_sets(stream: DataFrame, market: str | None = None) -> DataFra
 def spreads_from_sets(sets: DataFrame, n: int = 48) -> DataFrame:
     return sets.select(
         "node", "day", F.size("obs").cast("long").alias("n_rows"), A.top_bottom_spread("obs", n).alias("spread"),
-        F.trunc("day", "month").alias("month"),
     )
 
 
@@ -69,7 +69,6 @@ def negative_counts_from_sets(sets: DataFrame) -> DataFrame:
     return sets.select(
         "node", "market", "day", F.size("obs").cast("long").alias("n_rows"),
         A.count_where("obs", lambda o: o["lmp"] < 0).alias("n_negative"),
-        F.trunc("day", "month").alias("month"),
     )
 
 
@@ -79,7 +78,7 @@ def run_rt_daily_spreads(spark: SparkSession, source: str, table: str, checkpoin
     sets = daily_interval_sets(stream_table(spark, source, schema_of("lmp"), max_files_per_trigger), "rt")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, spreads_from_sets(batch), ["node", "day"], ["month"])
+        upsert(spark, table, spreads_from_sets(batch), ["node", "day"], ["day"])
 
     writer = sets.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, trigger)
@@ -91,7 +90,7 @@ def run_negative_price_counts(spark: SparkSession, source: str, table: str, chec
     sets = daily_interval_sets(stream_table(spark, source, schema_of("lmp"), max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, negative_counts_from_sets(batch), ["node", "market", "day"], ["month"])
+        upsert(spark, table, negative_counts_from_sets(batch), ["node", "market", "day"], ["day"])
 
     writer = sets.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, trigger)
