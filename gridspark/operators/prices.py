@@ -217,30 +217,50 @@ def resample_prices(lmp: DataFrame, market: str = "da", freq: str = "day") -> Da
 
     Hour and day buckets are labelled by their start, month and quarter buckets by their
     last day at 00:00.  The repeated autumn hour falls in one hour bucket.
+
+    Hour and day buckets hold at most 300 intervals, so each is gathered as a set of distinct
+    ``(interval, price)`` pairs in one map-side-deduplicating shuffle.  Month and quarter
+    buckets would hold thousands, so copies are removed by a separate shuffle first and the
+    statistics use ordinary partial aggregates.
     """
-    rows = distinct_intervals(price_rows(lmp, market))
+    rows = price_rows(lmp, market)
     if freq == "hour":
         slot, step = hour_start("timestamp"), "1 hour"
     elif freq == "day":
-        slot, step = F.to_timestamp_ntz(F.col("day").cast("string")), "1 day"
+        slot, step = F.col("day").cast("timestamp_ntz"), "1 day"
     elif freq == "month":
         slot, step = month_start("day"), "1 month"
     elif freq == "quarter":
         slot, step = F.trunc("day", "quarter"), "3 months"
     else:
         raise ValueError(f"freq must be 'hour', 'day', 'month' or 'quarter', got {freq!r}")
-    lmp_col = F.col("lmp")
-    agg = rows.withColumn("slot", slot).groupBy("node", "slot").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg(lmp_col).alias("mean_lmp"),
-        F.min(lmp_col).alias("min_lmp"),
-        F.max(lmp_col).alias("max_lmp"),
-        F.coalesce(F.sum(lmp_col), F.lit(0.0)).alias("sum_lmp"),
-        F.max_by(lmp_col, F.when(lmp_col.isNotNull(), F.col("ts_utc"))).alias("last_lmp"),
-    )
+    if freq in ("hour", "day"):
+        sets = daily_observations(rows.withColumn("slot", slot), by=("node",), slot="slot")
+        obs = F.col("obs")
+        present = A.non_null_values(obs)
+        priced = F.filter(obs, lambda o: o["lmp"].isNotNull())
+        agg = sets.select(
+            "node", "slot",
+            F.size(obs).cast("long").alias("n_rows"),
+            A.mean_of(present).alias("mean_lmp"),
+            F.array_min(present).alias("min_lmp"),
+            F.array_max(present).alias("max_lmp"),
+            A.array_sum(present).alias("sum_lmp"),
+            F.when(F.size(priced) > 0, F.element_at(priced, F.size(priced)).getField("lmp")).alias("last_lmp"),
+        )
+    else:
+        lmp_col = F.col("lmp")
+        agg = distinct_intervals(rows).withColumn("slot", slot).groupBy("node", "slot").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg(lmp_col).alias("mean_lmp"),
+            F.min(lmp_col).alias("min_lmp"),
+            F.max(lmp_col).alias("max_lmp"),
+            F.coalesce(F.sum(lmp_col), F.lit(0.0)).alias("sum_lmp"),
+            F.max_by(lmp_col, F.when(lmp_col.isNotNull(), F.col("ts_utc"))).alias("last_lmp"),
+        )
     filled = fill_gaps(agg, ["node"], "slot", step, {"n_rows": F.lit(0), "sum_lmp": F.lit(0.0)})
     if freq in ("month", "quarter"):
-        bucket = F.to_timestamp_ntz(period_end("slot", freq).cast("string"))
+        bucket = period_end("slot", freq).cast("timestamp_ntz")
     else:
         bucket = F.col("slot")
     return filled.select(
