@@ -187,35 +187,42 @@ def ingest_index_volume(spark, tables_dir):
 
 
 def ingest_index_price(spark, tables_dir):
+    """Curated clearing prices per label in market time, price unit kept."""
     cols = ("ts_utc", "timestamp", "market", "price", "price_unit")
     return _ingest(spark, tables_dir, "market_price", "index_price", curate_index_price, cols)
 
 
 def ingest_index_revenue(spark, tables_dir):
+    """Curated 5-minute fleet revenue per label in market time, one row per instant and label."""
     cols = ("ts_utc", "timestamp", "market", "revenue")
     return _ingest(spark, tables_dir, "market_revenue", "index_revenue", curate_index_revenue, cols)
 
 
 def ingest_index_capacity(spark, tables_dir):
+    """Curated daily fleet capacity, nothing filled."""
     cols = ("date", "mw_capacity", "mwh_capacity")
     return _ingest(spark, tables_dir, "fleet_capacity", "index_capacity", curate_index_capacity, cols, ())
 
 
 def ingest_load(spark, tables_dir):
+    """Curated 5-minute system load on the local wall clock written in the data."""
     return _ingest(spark, tables_dir, "system_load", "load", curate_load, ("ts_utc", "timestamp", "load"))
 
 
 def ingest_fuel_mix(spark, tables_dir):
+    """Curated 5-minute generation by fuel on the local wall clock written in the data."""
     cols = ("ts_utc", "timestamp", *FUEL_COLUMNS)
     return _ingest(spark, tables_dir, "fuel_mix", "fuel_mix", curate_fuel_mix, cols)
 
 
 def ingest_renewables(spark, tables_dir):
+    """Curated hourly wind and solar output per trading hub in market time."""
     cols = ("ts_utc", "timestamp", "trading_hub", "renewable_type", "mw")
     return _ingest(spark, tables_dir, "renewables", "renewables", curate_renewables, cols)
 
 
 def ingest_generator_capabilities(spark, tables_dir):
+    """Curated capability versions, exact repeats once, instants kept."""
     cols = ("resource_id", "resource_name", "energy_source", "net_dependable_capacity", "pmax", "cod",
             "valid_from", "valid_to", "zone")
     return _ingest(spark, tables_dir, "gen_capabilities", "generator_capabilities",
@@ -223,6 +230,7 @@ def ingest_generator_capabilities(spark, tables_dir):
 
 
 def ingest_resource_nodes(spark, tables_dir):
+    """Curated resource-to-node pairs, repeats once."""
     return _ingest(spark, tables_dir, "resource_nodes", "resource_nodes", curate_resource_nodes,
                    ("RESOURCE_ID", "NODE_ID"), ())
 

@@ -32,38 +32,47 @@ def read_energy_prices(spark, tables_dir, market="da", first_date=SPAN_START, fi
 
 
 def read_as_prices(spark, tables_dir, market="da", first_date=SPAN_START, final_date=None):
+    """Raw ancillary service prices of one market run, by operating date."""
     return ranges.read_as_prices(_t(spark, tables_dir, "anc_prices"), market, first_date, final_date)
 
 
 def read_contracted_volumes(spark, tables_dir, first_date=SPAN_START, final_date=None):
+    """Raw contracted volumes by their date column."""
     return ranges.read_contracted_volumes(_t(spark, tables_dir, "market_volume"), first_date, final_date)
 
 
 def read_index_volume(spark, tables_dir, first_date=SPAN_START, final_date=None):
+    """Raw index volumes by instant (midnight UTC bounds)."""
     return ranges.read_index_volume(_t(spark, tables_dir, "market_volume"), first_date, final_date)
 
 
 def read_index_price(spark, tables_dir, first_date=SPAN_START, final_date=None):
+    """Raw clearing prices per label by instant (midnight UTC bounds)."""
     return ranges.read_index_price(_t(spark, tables_dir, "market_price"), first_date, final_date)
 
 
 def read_index_revenue(spark, tables_dir, first_date=SPAN_START, final_date=None):
+    """Raw 5-minute fleet revenue per label by instant (midnight UTC bounds)."""
     return ranges.read_index_revenue(_t(spark, tables_dir, "market_revenue"), first_date, final_date)
 
 
 def read_index_capacity(spark, tables_dir, first_date=SPAN_START, final_date=None):
+    """Raw daily fleet capacity by date."""
     return ranges.read_index_capacity(_t(spark, tables_dir, "fleet_capacity"), first_date, final_date)
 
 
 def read_fuel_mix(spark, tables_dir, first_date=SPAN_START, final_date=None):
+    """Solar and wind output by UTC start (midnight UTC bounds)."""
     return ranges.read_fuel_mix(_t(spark, tables_dir, "fuel_mix"), first_date, final_date)
 
 
 def read_renewables(spark, tables_dir, first_date=SPAN_START, final_date=None):
+    """Raw hourly wind and solar output by operating date."""
     return ranges.read_renewables(_t(spark, tables_dir, "renewables"), first_date, final_date)
 
 
 def read_generator_capabilities(spark, tables_dir):
+    """The whole versioned capability table, every row as stored."""
     return ranges.read_generator_capabilities(_t(spark, tables_dir, "gen_capabilities"))
 
 
@@ -71,74 +80,92 @@ def read_generator_capabilities(spark, tables_dir):
 
 
 def daily_tb_spreads(spark, tables_dir, market="da", tb=4):
+    """Daily top-bottom spread per node: the n dearest minus the n cheapest prices of the local day."""
     return prices.daily_tb_spreads(_t(spark, tables_dir, "lmp"), market, tb)
 
 
 def negative_streak(spark, tables_dir, market="da"):
+    """Longest run of consecutive negatively priced intervals per node and local day."""
     return prices.negative_streak(_t(spark, tables_dir, "lmp"), market)
 
 
 def price_extremes(spark, tables_dir, first_date=SPAN_START, final_date=None):
+    """Daily minimum and maximum day-ahead price per node over a closed local date range."""
     return prices.price_extremes(_t(spark, tables_dir, "lmp"), first_date, final_date)
 
 
 def congestion_prices(spark, tables_dir, first_date=SPAN_START, final_date=None):
+    """Day-ahead congestion component per node and hour over a closed local date range."""
     return prices.congestion_prices(_t(spark, tables_dir, "lmp"), first_date, final_date)
 
 
 def resample_prices(spark, tables_dir, market="rt", freq="hour"):
+    """Calendar buckets of nodal prices in market time, empty buckets kept."""
     return prices.resample_prices(_t(spark, tables_dir, "lmp"), market, freq)
 
 
 def distinct_price_rows(spark, tables_dir):
+    """Whole-row distinct of the raw price table (null equals null, NaN equals NaN)."""
     return prices.distinct_price_rows(_t(spark, tables_dir, "lmp"))
 
 
 def node_daily_price_summary(spark, tables_dir):
+    """One row per node, market and local day with the statistics used to rank battery sites."""
     return prices.node_daily_price_summary(_t(spark, tables_dir, "lmp"))
 
 
 def node_spread_ranking(spark, tables_dir, start=SPAN_START, end=SPAN_END, market="da", k=20):
+    """Top ``k`` nodes by mean daily TB spread over a period, to shortlist battery sites."""
     return prices.node_spread_ranking(_t(spark, tables_dir, "lmp"), start, end, market, k)
 
 
 def da_rt_price_difference(spark, tables_dir):
+    """Hourly real-time mean minus day-ahead price per node."""
     return prices.da_rt_price_difference(_t(spark, tables_dir, "lmp"))
 
 
 def negative_price_hour_profile(spark, tables_dir, market="da"):
+    """Share of negatively priced intervals per node, local month and hour of day."""
     return prices.negative_price_hour_profile(_t(spark, tables_dir, "lmp"), market)
 
 
 def monthly_node_kpis(spark, tables_dir, market="da"):
+    """The four price KPIs for every node and local month in one pass."""
     return prices.monthly_node_kpis(_t(spark, tables_dir, "lmp"), market)
 
 
 def daily_congestion_by_node(spark, tables_dir):
+    """Daily congestion statistics per node in the day-ahead market."""
     return prices.daily_congestion_by_node(_t(spark, tables_dir, "lmp"))
 
 
 def price_spreads(spark, tables_dir, start=SPAN_START, end=SPAN_END, market="da", tb=4):
+    """TB spread KPI per node: mean of the non-null daily spreads over the period."""
     return prices.price_spreads(_t(spark, tables_dir, "lmp"), start, end, market, tb)
 
 
 def negative_price_hours(spark, tables_dir, start=SPAN_START, end=SPAN_END, market="da"):
+    """Negatively priced hours per node: negative intervals divided by intervals per hour."""
     return prices.negative_price_hours(_t(spark, tables_dir, "lmp"), start, end, market)
 
 
 def negative_price_magnitude(spark, tables_dir, start=SPAN_START, end=SPAN_END, market="da"):
+    """Average negative price per node: mean of the prices below 0, null when none."""
     return prices.negative_price_magnitude(_t(spark, tables_dir, "lmp"), start, end, market)
 
 
 def negative_price_duration(spark, tables_dir, start=SPAN_START, end=SPAN_END, market="da"):
+    """Average negative duration per node: mean daily longest negative run, in hours."""
     return prices.negative_price_duration(_t(spark, tables_dir, "lmp"), start, end, market)
 
 
 def approx_price_percentiles(spark, tables_dir):
+    """Approximate 5th, 50th and 95th percentiles of real-time prices per node and local month."""
     return prices.approx_price_percentiles(_t(spark, tables_dir, "lmp"))
 
 
 def approx_negative_node_count(spark, tables_dir):
+    """Approximate number of distinct nodes with a negative real-time price per local day."""
     return prices.approx_negative_node_count(_t(spark, tables_dir, "lmp"))
 
 
@@ -166,34 +193,42 @@ def battery_node_spread_report(spark, tables_dir, tb=4):
 
 
 def net_load(spark, tables_dir):
+    """Load minus solar and wind per interval present in both tables."""
     return grid.net_load(_t(spark, tables_dir, "system_load"), _t(spark, tables_dir, "fuel_mix"))
 
 
 def net_load_ramp(spark, tables_dir):
+    """Largest rise in net load over ``hours`` hours per local day: the evening ramp batteries serve."""
     return grid.net_load_ramp(_t(spark, tables_dir, "system_load"), _t(spark, tables_dir, "fuel_mix"))
 
 
 def hourly_generation_means(spark, tables_dir):
+    """Hourly mean load, solar and wind on the local wall clock, empty hours included."""
     return grid.hourly_generation_means(_t(spark, tables_dir, "system_load"), _t(spark, tables_dir, "fuel_mix"))
 
 
 def solar_generation(spark, tables_dir, start=SPAN_START, end=SPAN_END):
+    """Solar generation KPI in TWh: sum of hourly mean solar output over the period / 1e6."""
     return grid.solar_generation(_t(spark, tables_dir, "fuel_mix"), start, end)
 
 
 def solar_peak(spark, tables_dir, start=SPAN_START, end=SPAN_END):
+    """Solar peak KPI in GW: mean over days of the highest hourly mean solar output / 1000."""
     return grid.solar_peak(_t(spark, tables_dir, "fuel_mix"), start, end)
 
 
 def load_total(spark, tables_dir, start=SPAN_START, end=SPAN_END):
+    """Load KPI in GW: the mean system load over the period / 1000."""
     return grid.load_total(_t(spark, tables_dir, "system_load"), start, end)
 
 
 def load_net(spark, tables_dir, start=SPAN_START, end=SPAN_END):
+    """Net load KPI in GW: the mean of load minus solar and wind over the period / 1000."""
     return grid.load_net(_t(spark, tables_dir, "system_load"), _t(spark, tables_dir, "fuel_mix"), start, end)
 
 
 def renewables_daily_energy(spark, tables_dir):
+    """Daily wind and solar energy (MWh) per trading hub from hourly output."""
     return grid.renewables_daily_energy(_t(spark, tables_dir, "renewables"))
 
 
@@ -201,28 +236,34 @@ def renewables_daily_energy(spark, tables_dir):
 
 
 def service_revenue_pivot(spark, tables_dir):
+    """Revenue per local 5-minute interval split into day-ahead energy, real-time energy and AS."""
     return revenue.service_revenue_pivot(_t(spark, tables_dir, "market_revenue"))
 
 
 def revenue_index(spark, tables_dir, norm="mw"):
+    """Revenue per unit of fleet capacity for each local 5-minute interval and service group."""
     return revenue.revenue_index(_t(spark, tables_dir, "market_revenue"), _t(spark, tables_dir, "fleet_capacity"), norm)
 
 
 def revenue_index_daily(spark, tables_dir):
+    """Daily revenue index per service group: sums of the day's non-null index cells."""
     return revenue.revenue_index_daily(_t(spark, tables_dir, "market_revenue"), _t(spark, tables_dir, "fleet_capacity"))
 
 
 def battery_revenues(spark, tables_dir, start=SPAN_START, end=SPAN_END):
+    """Merchant revenue KPI over one period, in $/kW/year."""
     return revenue.battery_revenues(
         _t(spark, tables_dir, "market_revenue"), _t(spark, tables_dir, "fleet_capacity"), start, end
     )
 
 
 def service_group_revenue(spark, tables_dir, agg_energy=False, agg_rt_energy=True, agg_as=True):
+    """Daily fleet revenue per service group under the grouping flags; the flags never change a day's total."""
     return revenue.service_group_revenue(_t(spark, tables_dir, "market_revenue"), agg_energy, agg_rt_energy, agg_as)
 
 
 def index_lookback(spark, tables_dir, start=SPAN_START, freq="month", agg_size=6):
+    """Revenue index summed per month or quarter from ``start``, with an optional block average."""
     return revenue.index_lookback(
         _t(spark, tables_dir, "market_revenue"), _t(spark, tables_dir, "fleet_capacity"), start, freq, agg_size
     )
@@ -230,6 +271,7 @@ def index_lookback(spark, tables_dir, start=SPAN_START, freq="month", agg_size=6
 
 def revenue_waterfall(spark, tables_dir, ref_start=SPAN_START, ref_end="2024-11-03", curr_start="2024-11-03",
                       curr_end=SPAN_END):
+    """Revenue waterfall: reference-period index total, then the change per service to the current period."""
     return revenue.revenue_waterfall(
         _t(spark, tables_dir, "market_revenue"), _t(spark, tables_dir, "fleet_capacity"),
         curr_end=curr_end, ref_start=ref_start, ref_end=ref_end, curr_start=curr_start,
@@ -237,22 +279,27 @@ def revenue_waterfall(spark, tables_dir, ref_start=SPAN_START, ref_end="2024-11-
 
 
 def volume_pivot(spark, tables_dir):
+    """Contracted volume per local interval and label (long form); labels absent in an interval are absent."""
     return revenue.volume_pivot(_t(spark, tables_dir, "market_volume"))
 
 
 def label_weighted_prices(spark, tables_dir):
+    """Volume-weighted daily clearing price per label, pairing prices and volumes interval by interval."""
     return revenue.label_weighted_prices(_t(spark, tables_dir, "market_price"), _t(spark, tables_dir, "market_volume"))
 
 
 def label_display_names(spark, tables_dir):
+    """Display names of the market labels found in the volume table."""
     return revenue.label_display_names(_t(spark, tables_dir, "market_volume"))
 
 
 def as_price_daily_summary(spark, tables_dir):
+    """Daily mean regulation and reserve prices per AS region and market."""
     return revenue.as_price_daily_summary(_t(spark, tables_dir, "anc_prices"))
 
 
 def regulation_prices(spark, tables_dir, start=SPAN_START, end=SPAN_END, market="da"):
+    """Regulation prices KPI over one period, in $/MW."""
     return revenue.regulation_prices(
         _t(spark, tables_dir, "anc_prices"), _t(spark, tables_dir, "market_volume"), start, end, market
     )
@@ -262,10 +309,12 @@ def regulation_prices(spark, tables_dir, start=SPAN_START, end=SPAN_END, market=
 
 
 def asset_database(spark, tables_dir):
+    """The battery master list with its pricing nodes: one row per battery and node (null node when none)."""
     return assets.asset_database(_t(spark, tables_dir, "master_list"), _t(spark, tables_dir, "resource_nodes"))
 
 
 def battery_node_prices(spark, tables_dir, market="da", first_date=SPAN_START, final_date=None):
+    """Prices at battery pricing nodes for one market and an operating-date range."""
     return assets.battery_node_prices(
         _t(spark, tables_dir, "lmp"), _t(spark, tables_dir, "master_list"), _t(spark, tables_dir, "resource_nodes"),
         market, first_date, final_date,
@@ -273,34 +322,42 @@ def battery_node_prices(spark, tables_dir, market="da", first_date=SPAN_START, f
 
 
 def battery_assets(spark, tables_dir):
+    """Battery versions with an operation date, dates made plain; every version kept."""
     return assets.battery_assets(_t(spark, tables_dir, "gen_capabilities"))
 
 
 def new_operational_assets(spark, tables_dir, date="2024-01-01"):
+    """Battery versions whose operation date is on or after ``date``, by operation date."""
     return assets.new_operational_assets(_t(spark, tables_dir, "gen_capabilities"), date)
 
 
 def fleet_capacity_asof(spark, tables_dir, first="2021-01-01", final="2025-06-30"):
+    """Operational battery fleet capacity on each day of ``[first, final]`` (0 when none)."""
     return assets.fleet_capacity_asof(_t(spark, tables_dir, "gen_capabilities"), first, final)
 
 
 def fleet_buildout(spark, tables_dir, freq="month", first="2021-01-01", final="2025-06-30"):
+    """Existing and new battery capacity at each month or quarter end, from the capability versions."""
     return assets.fleet_buildout(_t(spark, tables_dir, "gen_capabilities"), freq, first, final)
 
 
 def fleet_buildout_from_index_capacity(spark, tables_dir, freq="month", first="2021-01-01", final="2025-06-30"):
+    """Build-out from the index's daily fleet capacity: last known capacity per period, existing and new."""
     return assets.fleet_buildout_from_index_capacity(_t(spark, tables_dir, "fleet_capacity"), freq, first, final)
 
 
 def period_end_capacity(spark, tables_dir, freq="month"):
+    """Last known fleet capacity in each month or quarter, with the date it was known."""
     return assets.period_end_capacity(_t(spark, tables_dir, "fleet_capacity"), freq)
 
 
 def resource_capability_asof(spark, tables_dir, date="2024-11-03"):
+    """The capability version in force for each battery resource on ``date``."""
     return assets.resource_capability_asof(_t(spark, tables_dir, "gen_capabilities"), date)
 
 
 def fleet_capacity_by_zone(spark, tables_dir, first="2021-01-01", final="2025-06-30"):
+    """Operational battery capacity per zone at each month end; zones sum to the fleet build-out."""
     return assets.fleet_capacity_by_zone(_t(spark, tables_dir, "gen_capabilities"), first, final)
 
 
@@ -313,16 +370,20 @@ def _node_sets(spark, tables_dir):
 
 
 def prices_for_node_union(spark, tables_dir, market="da"):
+    """Prices at the nodes of any of several key sets."""
     return assets.prices_for_node_union(_t(spark, tables_dir, "lmp"), _node_sets(spark, tables_dir), market)
 
 
 def prices_for_node_intersection(spark, tables_dir, market="da"):
+    """Prices at the nodes present in every one of several key sets."""
     return assets.prices_for_node_intersection(_t(spark, tables_dir, "lmp"), _node_sets(spark, tables_dir), market)
 
 
 def node_basis_to_hub(spark, tables_dir, hub="HUB_MERIDIAN-APND", market="da"):
+    """Daily locational basis: each node's mean price minus the trading hub's mean price that local day."""
     return prices.node_basis_to_hub(_t(spark, tables_dir, "lmp"), hub, market)
 
 
 def revenue_mix_monthly(spark, tables_dir):
+    """Fleet revenue per local month and service group, with the share earned from ancillary services."""
     return revenue.revenue_mix_monthly(_t(spark, tables_dir, "market_revenue"))
