@@ -23,6 +23,10 @@ def scan_csv_folder(spark: SparkSession, path: str, schema, glob: str = "*.csv")
 
     Values are cast to the declared types (instants honour their written offsets, empty
     fields are null, ``NaN`` is NaN).  Every file must hold the declared columns, in any order.
+
+    Header lines are found by content (a line naming every declared column), giving one small
+    row per file; rows are matched to their file's header by a join on the file path, which
+    adaptive execution broadcasts while that per-file table is small and shuffles beyond it.
     """
     schema = _schema(schema)
     names = [f.name for f in schema.fields]
