@@ -29,8 +29,10 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"] and name not in out:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "tables_dir"] and rest_defaulted and name not in out:
                 out[name] = fn
     return out
 

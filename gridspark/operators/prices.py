@@ -401,11 +401,12 @@ def node_spread_ranking(lmp: DataFrame, start, end, market: str = "da", k: int =
 # ---------------------------------------------------------------- sketches
 
 
-def approx_price_percentiles(lmp: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_price_percentiles(lmp: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of real-time prices per node and local month.
 
     Copies are removed first; the percentile sketch then merges map-side, so a hot node never
-    needs its values in one place.  ``accuracy`` bounds the rank error by ``n / accuracy``.
+    needs its values in one place.  ``accuracy`` bounds the rank error by ``n / accuracy``; the
+    default keeps it ten times inside 1% of the rank.
     """
     rows = distinct_intervals(price_rows(lmp, "rt")).where(F.col("lmp").isNotNull())
     q = F.percentile_approx("lmp", [0.05, 0.5, 0.95], accuracy)
@@ -418,15 +419,22 @@ def approx_price_percentiles(lmp: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def approx_negative_node_count(lmp: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate number of distinct nodes with a negative real-time price per local day.
+def approx_negative_node_count(lmp: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Number of distinct nodes with a negative real-time price per local day.
 
-    A HyperLogLog++ sketch per day; copies cannot change a distinct count.  Days with real-time
-    rows but no negative price give 0.
+    By default the count is exact: distinct ``(day, node)`` pairs are found by a partial
+    aggregate before the shuffle, and their number is bounded by days times nodes, which is
+    small next to the price rows.  With ``rsd`` a HyperLogLog++ sketch per day is used instead,
+    for node sets too large to enumerate; its relative error is about ``rsd``.  Copies cannot
+    change either count; days with real-time rows but no negative price give 0.
     """
     rows = price_rows(lmp, "rt")
     neg_node = F.when(F.col("lmp") < 0, F.col("node"))
-    return rows.groupBy("day").agg(F.approx_count_distinct(neg_node, rsd).cast("long").alias("n_nodes_negative"))
+    if rsd is None:
+        count = F.count_distinct(neg_node)
+    else:
+        count = F.approx_count_distinct(neg_node, rsd)
+    return rows.groupBy("day").agg(count.cast("long").alias("n_nodes_negative"))
 
 
 # ---------------------------------------------------------------- basis

@@ -93,3 +93,12 @@ def test_day_reducers_match_brute_force(spark, days, n):
         want = _spread(day, n)
         assert (spread is None and want is None) or spread == pytest.approx(want)
         assert run == _run(day)
+
+
+def test_negative_node_sketch_within_tolerance(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    exact = {r.day: r.n_nodes_negative for r in prices.approx_negative_node_count(read_table(spark, d, "lmp")).collect()}
+    sketch = {r.day: r.n_nodes_negative
+              for r in prices.approx_negative_node_count(read_table(spark, d, "lmp"), rsd=0.01).collect()}
+    assert set(exact) == set(sketch)
+    assert all(abs(sketch[k] - v) <= max(1, 0.05 * v) for k, v in exact.items())
