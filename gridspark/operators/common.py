@@ -26,6 +26,19 @@ def as_periods(periods) -> list[tuple[str, object, object]]:
     return out
 
 
+def prefilter_periods(df: DataFrame, instant_col: str, periods) -> DataFrame:
+    """Keep rows whose raw instant can lie in one of the closed local periods.
+
+    A loose bound stated on the stored column, so it reaches the Parquet scan; the exact local
+    test is applied later, after any aggregation that needs whole local intervals.
+    """
+    pre = None
+    for _, s, e in as_periods(periods):
+        c = instant_prefilter(instant_col, s, e)
+        pre = c if pre is None else (pre | c)
+    return df.where(pre)
+
+
 def tag_periods(df: DataFrame, local_col: str, periods, instant_col: str | None = None) -> DataFrame:
     """Add a ``period`` column: one copy of a row for every closed local period that holds it.
 
@@ -35,11 +48,7 @@ def tag_periods(df: DataFrame, local_col: str, periods, instant_col: str | None
     """
     periods = as_periods(periods)
     if instant_col is not None:
-        pre = None
-        for _, s, e in periods:
-            c = instant_prefilter(instant_col, s, e)
-            pre = c if pre is None else (pre | c)
-        df = df.where(pre)
+        df = prefilter_periods(df, instant_col, periods)
     if len(periods) == 1:
         pid, s, e = periods[0]
         return df.where(closed_local_window(local_col, s, e)).withColumn("period", F.lit(pid))

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.labels import MISLABELLED_VOLUME_LABELS, display_label, service_code, service_group
-from gridspark.functions.time import closed_local_window, market_time, ntz_midnight, period_end, period_step_months
+from gridspark.functions.time import instant_prefilter, market_time, ntz_midnight, period_end, period_step_months
 from gridspark.functions.values import nan_to_null, safe_divide
-from gridspark.operators.common import fill_gaps, tag_periods
+from gridspark.operators.common import fill_gaps, prefilter_periods, tag_periods
 from gridspark.sources.ranges import market_run
 
 GROUPS = ("da_energy", "rt_energy", "as")
@@ -95,7 +95,8 @@ def revenue_kpi(market_revenue: DataFrame, fleet_capacity: DataFrame, periods) -
     for _, s, e in periods:
         if e is None or whole_days(s, e) <= 0:
             raise ValueError("a revenue period needs an end after its start")
-    cells = tag_periods(index_cells(market_revenue, fleet_capacity), "timestamp", periods)
+    raw = prefilter_periods(market_revenue, "timestamp", periods)
+    cells = tag_periods(index_cells(raw, fleet_capacity), "timestamp", periods)
     total = sum((F.coalesce(F.sum(g), F.lit(0.0)) for g in GROUPS[1:]), F.coalesce(F.sum(GROUPS[0]), F.lit(0.0)))
     days = F.create_map(*[x for pid, s, e in periods for x in (F.lit(pid), F.lit(float(whole_days(s, e))))])
     sums = cells.groupBy("period").agg(total.alias("total"))
@@ -128,7 +129,8 @@ def index_lookback(market_revenue: DataFrame, fleet_capacity: DataFrame, start="
     if agg_size is None or int(agg_size) < 0:
         raise ValueError("agg_size must be 0 or more")
     step = period_step_months(freq)
-    cells = index_cells(market_revenue, fleet_capacity).where(F.col("timestamp") >= ntz_midnight(start))
+    raw = market_revenue.where(instant_prefilter("timestamp", start))
+    cells = index_cells(raw, fleet_capacity).where(F.col("timestamp") >= ntz_midnight(start))
     slot = F.trunc("day", "month") if step == 1 else F.trunc("day", "quarter")
     per = cells.groupBy(slot.alias("slot"), F.lit(1).alias("_k")).agg(
         *[F.coalesce(F.sum(g), F.lit(0.0)).alias(g) for g in GROUPS]
@@ -155,14 +157,16 @@ def revenue_waterfall(market_revenue: DataFrame, fleet_capacity: DataFrame, curr
     """
     from gridspark.functions.time import period_label
 
-    rows = revenue_rows(market_revenue).withColumn("code", service_code("market"))
-    rows = rows.where(F.col("code") != "ruc_energy")
-    cells = rows.groupBy("timestamp", "code").agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
-    cells = cells.withColumn("day", F.to_date("timestamp"))
-    cells = _normalise(cells, fleet_capacity, "mw", ["revenue"])
     periods = [("ref", ref_start, ref_end), ("curr", curr_start, curr_end)]
-    tagged = tag_periods(cells, "timestamp", periods)
-    codes = cells.select("code").distinct()
+    # Every service code found in the table gets a row, even one absent from both periods.
+    codes = (
+        market_revenue.select(service_code("market").alias("code")).where(F.col("code") != "ruc_energy").distinct()
+    )
+    in_periods = prefilter_periods(market_revenue, "timestamp", periods)
+    period_rows = revenue_rows(in_periods).withColumn("code", service_code("market")).where(F.col("code") != "ruc_energy")
+    period_cells = period_rows.groupBy("timestamp", "code").agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    period_cells = _normalise(period_cells.withColumn("day", F.to_date("timestamp")), fleet_capacity, "mw", ["revenue"])
+    tagged = tag_periods(period_cells, "timestamp", periods)
     sums = tagged.groupBy("code").agg(
         F.sum(F.when(F.col("period") == "ref", F.col("revenue"))).alias("ref"),
         F.sum(F.when(F.col("period") == "curr", F.col("revenue"))).alias("curr"),
