@@ -9,10 +9,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; jobs keep written tables and stream state under it."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for written tables, checkpoints and stream state.
+
+    ``spark.checkpoint.dir`` when set; otherwise the context's checkpoint folder; otherwise the
+    session's warehouse folder, which the cluster shares for managed tables.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
+        d = spark.conf.get("spark.sql.warehouse.dir", None)
+        if d:
+            d = d.rstrip("/") + "/_gridspark_checkpoints"
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return d
