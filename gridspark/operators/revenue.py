@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from gridspark.functions.labels import MISLABELLED_VOLUME_LABELS, display_label, service_code, service_group
 from gridspark.functions.time import instant_prefilter, market_time, ntz_midnight, period_end, period_step_months
 from gridspark.functions.values import nan_to_null, safe_divide
-from gridspark.operators.common import fill_gaps, prefilter_periods, tag_periods
+from gridspark.operators.common import (
+    distinct_sets,
+    fill_gaps,
+    prefilter_periods,
+    set_count,
+    set_mean,
+    set_sum,
+    tag_periods,
+)
 from gridspark.sources.ranges import market_run
 
 GROUPS = ("da_energy", "rt_energy", "as")
@@ -35,12 +43,25 @@ def revenue_rows(market_revenue: DataFrame) -> DataFrame:
 def service_revenue_pivot(market_revenue: DataFrame) -> DataFrame:
     """Revenue per local 5-minute interval split into day-ahead energy, real-time energy and AS.
 
-    The split is written as conditional sums, so no pivot value discovery job runs.  The two
-    autumn 01:xx intervals share a local timestamp and merge.
+    Each local timestamp gathers its distinct ``(instant, label, revenue)`` entries (a few
+    dozen: the labels of one or, in the autumn hour, two intervals), so copies collapse in the
+    same shuffle that groups them.  The split is written as conditional sums, so no pivot value
+    discovery job runs.  The two autumn 01:xx intervals share a local timestamp and merge.
     """
-    rows = revenue_rows(market_revenue).withColumn("group", service_group("market"))
-    sums = [F.coalesce(F.sum(F.when(F.col("group") == g, F.col("revenue"))), F.lit(0.0)).alias(g) for g in GROUPS]
-    return rows.groupBy("timestamp").agg(*sums)
+    local = market_time("timestamp")
+    rows = market_revenue.select(
+        local.alias("timestamp"), F.col("timestamp").alias("ts_utc"), "market",
+        service_group("market").alias("group"), nan_to_null("revenue").alias("revenue"),
+    )
+    sets = distinct_sets(rows, ["timestamp"], ["ts_utc", "market", "group", "revenue"])
+
+    def in_group(g):
+        return lambda r: r["group"] == F.lit(g)
+
+    return sets.select(
+        "timestamp",
+        *[F.coalesce(set_sum("rows", "revenue", in_group(g)), F.lit(0.0)).alias(g) for g in GROUPS],
+    )
 
 
 def capacity_by_day(fleet_capacity: DataFrame, norm: str = "mw") -> DataFrame:
@@ -209,9 +230,19 @@ def volume_rows(market_volume: DataFrame, drop_mislabelled: bool = True) -> Data
 
 
 def volume_pivot(market_volume: DataFrame) -> DataFrame:
-    """Contracted volume per local interval and label (long form); labels absent in an interval are absent."""
-    rows = volume_rows(market_volume).where(F.col("market").isNotNull())
-    return rows.groupBy("timestamp", "market").agg(F.coalesce(F.sum("volume_mw"), F.lit(0.0)).alias("volume_mw"))
+    """Contracted volume per local interval and label (long form); labels absent in an interval are absent.
+
+    Exact repeats collapse inside the per-(interval, label) sets, in the grouping shuffle.
+    """
+    rows = market_volume.where(
+        F.col("market").isNotNull() & ~F.col("market").isin(*MISLABELLED_VOLUME_LABELS)
+    ).select(market_time("timestamp").alias("local"), *[F.col(c) for c in market_volume.columns])
+    sets = distinct_sets(rows, ["local", "market"], market_volume.columns)
+    return sets.select(
+        F.col("local").alias("timestamp"), "market",
+        F.coalesce(set_sum(F.transform("rows", lambda r: r.withField("volume_mw", nan_to_null(r["volume_mw"]))),
+                           "volume_mw"), F.lit(0.0)).alias("volume_mw"),
+    )
 
 
 def label_weighted_prices(market_price: DataFrame, market_volume: DataFrame) -> DataFrame:
@@ -220,14 +251,13 @@ def label_weighted_prices(market_price: DataFrame, market_volume: DataFrame) ->
     Each side is first reduced to one mean value per (instant, label); both reductions are
     keyed like the join, so the join adds no shuffle.
     """
-    prices = (
-        market_price.dropDuplicates().where(F.col("market").isNotNull())
-        .groupBy("timestamp", "market").agg(F.avg(nan_to_null("price")).alias("price"))
-    )
-    volumes = (
-        market_volume.dropDuplicates().where(F.col("market").isNotNull())
-        .groupBy("timestamp", "market").agg(F.avg(nan_to_null("volume_mw")).alias("volume_mw"))
-    )
+    def side(df: DataFrame, value: str) -> DataFrame:
+        cleaned = df.where(F.col("market").isNotNull()).withColumn(value, nan_to_null(value))
+        sets = distinct_sets(cleaned, ["timestamp", "market"], df.columns)
+        return sets.select("timestamp", "market", set_mean("rows", value).alias(value))
+
+    prices = side(market_price, "price")
+    volumes = side(market_volume, "volume_mw")
     pairs = prices.join(volumes, ["timestamp", "market"], "inner").where(
         F.col("price").isNotNull() & F.col("volume_mw").isNotNull()
     )
@@ -266,11 +296,34 @@ def as_rows(anc_prices: DataFrame, market: str | None = None) -> DataFrame:
 
 
 def as_price_daily_summary(anc_prices: DataFrame) -> DataFrame:
-    """Daily mean regulation and reserve prices per AS region and market."""
-    rows = as_rows(anc_prices).where(F.col("market").isNotNull())
-    return rows.groupBy("anc_region", "market", F.to_date("timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.avg(c).alias(f"mean_{c}") for c in ("reg_up", "reg_down", "spin", "non_spin")],
+    """Daily mean regulation and reserve prices per AS region and market.
+
+    A region's day holds at most 100 intervals, gathered as a set so that copies collapse in
+    the grouping shuffle.
+    """
+    local = market_time("intervalstarttime")
+    values = ("reg_up", "reg_down", "spin", "non_spin")
+    rows = anc_prices.where(F.col("market_run_id").isin("DAM", "RTM")).select(
+        "anc_region",
+        F.when(F.col("market_run_id") == "DAM", F.lit("da")).otherwise(F.lit("rt")).alias("market"),
+        F.to_date(local).alias("day"),
+        F.col("intervalstarttime").alias("ts_utc"),
+        *[nan_to_null(c).alias(c) for c in values],
+    )
+    # Copies share region, market run and instant; one entry per instant keeps them once.
+    sets = rows.groupBy("anc_region", "market", "day").agg(
+        F.collect_set(F.struct("ts_utc", *values)).alias("rows")
+    )
+    first_per_instant = F.aggregate(
+        F.array_sort("rows"), F.array().cast(sets.schema["rows"].dataType),
+        lambda acc, r: F.when((F.size(acc) > 0) & (F.element_at(acc, -1)["ts_utc"] == r["ts_utc"]), acc)
+        .otherwise(F.concat(acc, F.array(r))),
+    )
+    return sets.select(
+        "anc_region", "market", "day", first_per_instant.alias("rows")
+    ).select(
+        "anc_region", "market", "day", set_count("rows").alias("n_rows"),
+        *[set_mean("rows", c).alias(f"mean_{c}") for c in values],
     )
 
 
