@@ -123,3 +123,20 @@ def test_odd_tables_run_and_keep_keys_unique(spark):
     assert idx.count() == idx.select("timestamp").distinct().count()
     ml = market_jobs.asset_database(spark, odd)
     assert ml.count() == ml.select("RESOURCE_ID", "NODE_ID").distinct().count()
+
+
+def test_streamed_negative_counts_survive_restart(spark, small_dir, scratch):
+    src = os.path.join(scratch, "feed")
+    raw = read_table(spark, small_dir, "lmp")
+    raw.repartition(4).write.parquet(src)
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    jobs.run_negative_price_counts(spark, src, table, ckpt, max_files_per_trigger=1)
+    first = _multiset(spark.read.parquet(table).select("node", "market", "day", "n_rows", "n_negative"))
+    # More copies arrive later: counts must not change.
+    raw.write.mode("append").parquet(src)
+    jobs.run_negative_price_counts(spark, src, table, ckpt, max_files_per_trigger=1)
+    again = _multiset(spark.read.parquet(table).select("node", "market", "day", "n_rows", "n_negative"))
+    assert first == again
+    rows = prices.price_rows(raw)
+    distinct = rows.select("node", "market", "ts_utc").distinct().count()
+    assert sum(r[3] for r in again) == distinct

@@ -138,3 +138,25 @@ def test_pct_change_sign_flips_with_negative_reference(spark):
                                    "period string, position int, value double")
     rows = {r.position: r.pct_change for r in key_drivers(spark, values).collect()}
     assert rows[1] == pytest.approx(-50.0) and rows[2] is None and rows[3] is None
+
+
+def test_regulation_prices_real_time_uses_every_region(spark):
+    ts = utc(2024, 1, 10, 20)
+    anc = spark.createDataFrame(
+        [(ts, ts, ts.date(), 1, 1, "AS_SYS_EXP", "RTM", 10.0, 4.0, 0.0, 0.0, "$/MW"),
+         (ts, ts, ts.date(), 1, 1, "AS_SOUTH", "RTM", 20.0, 8.0, 0.0, 0.0, "$/MW"),
+         (ts, ts, ts.date(), 1, 1, "AS_SOUTH", "RTM", 20.0, 8.0, 0.0, 0.0, "$/MW")],
+        RAW_SCHEMAS["anc_prices"],
+    )
+    vol = spark.createDataFrame([(ts, ts.date(), 60, "ifm ru", 1.0), (ts, ts.date(), 60, "ifm rd", 1.0)],
+                                RAW_SCHEMAS["market_volume"])
+    v = revenue.regulation_prices(anc, vol, "2024-01-01", "2024-02-01", market="rt").collect()[0].value
+    assert v == pytest.approx((15.0 + 6.0) / 2)
+
+
+def test_regulation_prices_null_without_weights(spark):
+    ts = utc(2024, 1, 10, 20)
+    anc = spark.createDataFrame([(ts, ts, ts.date(), 1, 0, "AS_SYS_EXP", "DAM", 10.0, 4.0, 0.0, 0.0, "$/MW")],
+                                RAW_SCHEMAS["anc_prices"])
+    vol = spark.createDataFrame([(ts, ts.date(), 60, "fmm ru", 5.0)], RAW_SCHEMAS["market_volume"])
+    assert revenue.regulation_prices(anc, vol, "2024-01-01", "2024-02-01").collect()[0].value is None
