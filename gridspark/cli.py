@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from gridspark.plans import curation, market_jobs, reports
 from gridspark.streaming import jobs as streaming_jobs
 
-MODULES = (market_jobs, reports, curation, streaming_jobs)
+MODULES = (reports, market_jobs, curation, streaming_jobs)
 
 
 def available_jobs() -> dict:

@@ -165,7 +165,7 @@ def approx_price_percentiles(spark, tables_dir):
 
 
 def approx_negative_node_count(spark, tables_dir):
-    """Approximate number of distinct nodes with a negative real-time price per local day."""
+    """Distinct nodes with a negative real-time price per local day (exact; a sketch on request)."""
     return prices.approx_negative_node_count(_t(spark, tables_dir, "lmp"))
 
 
