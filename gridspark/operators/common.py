@@ -87,31 +87,3 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], slot: str, step: str, defaults
             default = defaults.get(c, F.lit(None)).cast(df.schema[c].dataType)
             cols.append(F.when(original, F.col(c)).otherwise(default).alias(c))
     return exploded.select(*cols)
-
-
-def distinct_sets(df: DataFrame, keys: Sequence, entries: Sequence[str], name: str = "rows") -> DataFrame:
-    """Per key, the set of distinct ``entries`` structs.
-
-    Copies collapse in the map-side partial aggregate, so deduplication and grouping share one
-    shuffle.  Use it only where a key's distinct entries are bounded by the calendar (the
-    intervals of a day or an hour), never for keys whose groups grow with the data.
-    """
-    return df.groupBy(*keys).agg(F.collect_set(F.struct(*[F.col(c) for c in entries])).alias(name))
-
-
-def set_sum(rows, field: str, where=None) -> Column:
-    """Sum of a field over the set's entries (optionally those matching ``where``), nulls skipped; null if none."""
-    picked = F.filter(rows, where) if where is not None else rows
-    values = F.filter(F.transform(picked, lambda r: r[field]), lambda v: v.isNotNull())
-    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, v: a + v))
-
-
-def set_count(rows, where=None) -> Column:
-    picked = F.filter(rows, where) if where is not None else rows
-    return F.size(picked).cast("long")
-
-
-def set_mean(rows, field: str) -> Column:
-    """Mean of the non-null values of a field over the set's entries; null if none."""
-    values = F.filter(F.transform(rows, lambda r: r[field]), lambda v: v.isNotNull())
-    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, v: a + v) / F.size(values))
