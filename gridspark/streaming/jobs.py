@@ -99,16 +99,24 @@ def run_negative_price_counts(spark: SparkSession, source: str, table: str, chec
 # ---------------------------------------------------------------- append sinks
 
 
-def deduplicated_prices(stream: DataFrame) -> DataFrame:
-    """Each (node, market, interval) once, in market time."""
+def deduplicated_prices(stream: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """Each (node, market, interval) once, in market time.
+
+    By default every key ever written stays in state, so a copy arriving at any later time is
+    still dropped.  ``max_delay`` (such as ``"7 days"``) bounds the state instead: keys are
+    forgotten once the watermark passes them, and a copy arriving later than that would be
+    written again.
+    """
     rows = price_rows(stream).select("node", "market", "ts_utc", "timestamp", "lmp")
+    if max_delay:
+        rows = rows.withWatermark("ts_utc", max_delay)
     return rows.dropDuplicates(["node", "market", "ts_utc"])
 
 
 def run_price_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, trigger=None,
-                    max_files_per_trigger=None):
+                    max_files_per_trigger=None, max_delay: str | None = None):
     """Append every new interval of the raw price feed to the curated table exactly once."""
-    out = deduplicated_prices(stream_table(spark, source, schema_of("lmp"), max_files_per_trigger))
+    out = deduplicated_prices(stream_table(spark, source, schema_of("lmp"), max_files_per_trigger), max_delay)
     writer = (
         out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
         .option("path", table)
@@ -116,12 +124,16 @@ def run_price_dedup(spark: SparkSession, source: str, table: str, checkpoint: st
     return _run(writer, trigger)
 
 
-def net_load_stream(load: DataFrame, mix: DataFrame) -> DataFrame:
+def net_load_stream(load: DataFrame, mix: DataFrame, max_delay: str | None = None) -> DataFrame:
     """Stream-stream inner join of load and generation on the interval's UTC start.
 
-    Each side is deduplicated first; both keep their rows in state so that a late interval on
-    either side still finds its partner.
+    Each side is deduplicated first; by default both keep their rows in state so that a late
+    interval on either side still finds its partner.  ``max_delay`` bounds that state with a
+    watermark on both sides: rows later than it no longer match.
     """
+    if max_delay:
+        load = load.withWatermark("interval_start_utc", max_delay)
+        mix = mix.withWatermark("interval_start_utc", max_delay)
     left = load.dropDuplicates(["interval_start_utc"]).select(
         F.col("interval_start_utc").alias("ts_utc"),
         strip_offset("interval_start_local").alias("timestamp"),
@@ -137,12 +149,12 @@ def net_load_stream(load: DataFrame, mix: DataFrame) -> DataFrame:
 
 
 def run_net_load(spark: SparkSession, load_source: str, mix_source: str, table: str, checkpoint: str, trigger=None,
-                 max_files_per_trigger=None):
+                 max_files_per_trigger=None, max_delay: str | None = None):
     """Append net load for each interval once both its load and generation rows have arrived."""
     load = stream_table(spark, load_source, schema_of("system_load"), max_files_per_trigger)
     mix = stream_table(spark, mix_source, schema_of("fuel_mix"), max_files_per_trigger)
     writer = (
-        net_load_stream(load, mix).writeStream.format("parquet").outputMode("append")
+        net_load_stream(load, mix, max_delay).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", table)
     )
     return _run(writer, trigger)

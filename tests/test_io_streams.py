@@ -140,3 +140,20 @@ def test_streamed_negative_counts_survive_restart(spark, small_dir, scratch):
     rows = prices.price_rows(raw)
     distinct = rows.select("node", "market", "ts_utc").distinct().count()
     assert sum(r[3] for r in again) == distinct
+
+
+def test_bounded_state_streams_give_the_same_result_on_timely_data(spark, small_dir, scratch):
+    from gridspark.operators import grid
+
+    load_src, mix_src = os.path.join(scratch, "load"), os.path.join(scratch, "mix")
+    read_table(spark, small_dir, "system_load").repartition(3).write.parquet(load_src)
+    read_table(spark, small_dir, "fuel_mix").repartition(3).write.parquet(mix_src)
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    jobs.run_net_load(spark, load_src, mix_src, table, ckpt, max_delay="3650 days")
+    got = spark.read.parquet(table).select("ts_utc", "timestamp", "net_load")
+    want = grid.net_load(read_table(spark, small_dir, "system_load"), read_table(spark, small_dir, "fuel_mix"))
+    assert _multiset(got) == _multiset(want)
+    dtable, dckpt = os.path.join(scratch, "dt"), os.path.join(scratch, "dc")
+    jobs.run_price_dedup(spark, os.path.join(small_dir, "lmp.parquet"), dtable, dckpt, max_delay="3650 days")
+    raw = read_table(spark, small_dir, "lmp")
+    assert spark.read.parquet(dtable).count() == raw.select("node", "market_run_id", "intervalstarttime").distinct().count()
