@@ -19,7 +19,7 @@ def spark():
         .appName("gridspark-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.session.timeZone", os.environ.get("GRIDSPARK_TEST_TZ", "UTC"))
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
