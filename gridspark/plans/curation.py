@@ -292,3 +292,35 @@ def build_prices(spark: SparkSession, table_path: str, raw: DataFrame) -> DataFr
     """Create or rebuild a curated price table from raw prices."""
     write_table(curate_energy_prices(raw).select(*PRICE_COLUMNS, "month"), table_path, ("market", "month"))
     return spark.read.parquet(table_path).select(*PRICE_COLUMNS)
+
+
+# Curation job of each curated dataset, by name.
+INGEST_JOBS = {
+    "energy_prices": ingest_energy_prices,
+    "as_prices": ingest_as_prices,
+    "contracted_volumes": ingest_contracted_volumes,
+    "index_volume": ingest_index_volume,
+    "index_price": ingest_index_price,
+    "index_revenue": ingest_index_revenue,
+    "index_capacity": ingest_index_capacity,
+    "load": ingest_load,
+    "fuel_mix": ingest_fuel_mix,
+    "renewables": ingest_renewables,
+    "generator_capabilities": ingest_generator_capabilities,
+    "resource_nodes": ingest_resource_nodes,
+    "battery_master_list": battery_master_list,
+}
+
+
+def curated(spark: SparkSession, tables_dir: str, name: str, refresh: bool = False) -> DataFrame:
+    """A curated dataset: read it when it has been built, otherwise (or with ``refresh``) build it first.
+
+    Reading never narrows the table; callers apply their own ranges to the result.
+    """
+    if name not in INGEST_JOBS:
+        raise ValueError(f"unknown dataset {name!r}; one of {sorted(INGEST_JOBS)}")
+    if not refresh:
+        existing = _read_if_present(spark, curated_location(spark, tables_dir, name))
+        if existing is not None:
+            return existing.drop("month")
+    return INGEST_JOBS[name](spark, tables_dir)

@@ -157,3 +157,13 @@ def test_bounded_state_streams_give_the_same_result_on_timely_data(spark, small_
     jobs.run_price_dedup(spark, os.path.join(small_dir, "lmp.parquet"), dtable, dckpt, max_delay="3650 days")
     raw = read_table(spark, small_dir, "lmp")
     assert spark.read.parquet(dtable).count() == raw.select("node", "market_run_id", "intervalstarttime").distinct().count()
+
+
+def test_curated_reads_built_tables_and_refreshes_on_request(spark, small_dir):
+    first = curation.curated(spark, small_dir, "load", refresh=True)
+    again = curation.curated(spark, small_dir, "load")
+    assert sorted(again.columns) == sorted(first.columns)
+    assert again.count() == first.count() == read_table(spark, small_dir, "system_load").select(
+        "interval_start_utc").distinct().count()
+    with pytest.raises(ValueError):
+        curation.curated(spark, small_dir, "unknown")
