@@ -102,3 +102,42 @@ def test_negative_node_sketch_within_tolerance(spark):
               for r in prices.approx_negative_node_count(read_table(spark, d, "lmp"), rsd=0.01).collect()}
     assert set(exact) == set(sketch)
     assert all(abs(sketch[k] - v) <= max(1, 0.05 * v) for k, v in exact.items())
+
+
+def _asof_brute(versions, day):
+    best = {}
+    for rid, src, cap, cod, vf, vt in versions:
+        if src != "LESR" or cod is None or vf is None:
+            continue
+        if cod <= day and vf <= day and (vt is None or vt > day):
+            key = (vf, -cap)
+            if rid not in best or key < best[rid][0]:
+                best[rid] = (key, cap)
+    return sum(c for _, c in best.values()), len(best)
+
+
+dates = st.dates(min_value=dt.date(2024, 1, 1), max_value=dt.date(2024, 3, 31))
+version_st = st.tuples(
+    st.sampled_from(["R1", "R2", "R3"]), st.sampled_from(["LESR", "LESR", "SUN"]),
+    st.sampled_from([5.0, 10.0, 20.0]), st.one_of(st.none(), dates), st.one_of(st.none(), dates),
+    st.one_of(st.none(), dates),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(versions=st.lists(version_st, min_size=1, max_size=8))
+def test_fleet_capacity_asof_matches_brute_force(spark, versions):
+    from gridspark.operators import assets
+    from gridspark.sources.tables import RAW_SCHEMAS
+
+    def instant(d):
+        return None if d is None else dt.datetime(d.year, d.month, d.day, 8, tzinfo=dt.timezone.utc)
+
+    rows = [(rid, "n", src, cap, cap, instant(cod), instant(vf), instant(vt), "Z")
+            for rid, src, cap, cod, vf, vt in versions]
+    gen = spark.createDataFrame(rows, RAW_SCHEMAS["gen_capabilities"])
+    got = {r.date: (r.capacity_mw, r.n_resources)
+           for r in assets.fleet_capacity_asof(gen, "2024-01-01", "2024-03-31").collect()}
+    assert len(got) == 91
+    for day, value in got.items():
+        assert value == _asof_brute(versions, day)
