@@ -1,15 +1,17 @@
 """Streaming jobs.
 
-Rows may arrive late, out of order and more than once, and every row counts, so no watermark
-drops late data.  State is bounded where the semantics allow: per node and local day a stream
-keeps the set of distinct ``(interval, price)`` pairs, at most 300 per day.  Deduplication of
-the raw feed must remember every key it has written, so its state grows with the table; it is
-kept in the state store under the checkpoint, partitioned by key.
+Rows may arrive late, out of order and more than once, and by default every row counts, so no
+watermark drops late data.  State is bounded where the semantics allow: per node and local day
+a stream keeps the set of distinct ``(interval, price)`` pairs, at most 300 per day.
+Deduplication of the raw feed and the load/generation join must remember every key they have
+seen, so their state grows with the table; it is kept in the state store under the checkpoint,
+partitioned by key.  Their ``max_delay`` option bounds it with a watermark instead, when
+ignoring rows later than that is acceptable.
 
 Results go to Parquet tables.  Aggregates are upserted by key from ``foreachBatch`` into tables
 partitioned by local day, so a late row rewrites only its day; a replayed batch after a restart
-rewrites the same rows, so nothing is counted twice.  Append
-sinks use Spark's file sink, whose log makes each batch's files visible exactly once.
+rewrites the same rows, so nothing is counted twice.  Append sinks use Spark's file sink, whose
+log makes each batch's files visible exactly once.
 """
 
 from __future__ import annotations
