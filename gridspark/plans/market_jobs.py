@@ -25,9 +25,8 @@ def _t(spark: SparkSession, tables_dir: str, name: str, required=()) -> DataFram
 # ---------------------------------------------------------------- range reads
 
 
-def read_energy_prices(spark, tables_dir, market="da", first_date=SPAN_START, final_date=None):
-    """Raw prices of one market at the pricing nodes of the resource map, by operating date."""
-    nodes = _t(spark, tables_dir, "resource_nodes").select("NODE_ID")
+def read_energy_prices(spark, tables_dir, market="da", first_date=SPAN_START, final_date=None, nodes=None):
+    """Raw prices of one market by operating date, for the listed nodes (every node by default)."""
     return ranges.read_energy_prices(_t(spark, tables_dir, "lmp"), nodes, market, first_date, final_date)
 
 

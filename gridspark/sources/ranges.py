@@ -43,12 +43,15 @@ def read_energy_prices(lmp: DataFrame, nodes, market: str = "da", first_date="20
                        final_date=None) -> DataFrame:
     """Nodal prices of one market run for the listed nodes, by operating date.
 
-    ``nodes`` is a non-empty list of names or a one-column DataFrame of names; a DataFrame
-    is applied as a left semi join, so the list never passes through the driver.
+    ``nodes`` is a non-empty list of names, a one-column DataFrame of names, or None for every
+    node.  A DataFrame is applied as a left semi join, so the list never passes through the
+    driver.
     """
     run = market_run(market)
     df = lmp.where((F.col("market_run_id") == F.lit(run)) & _date_range("opr_dt", first_date, final_date))
-    if isinstance(nodes, DataFrame):
+    if nodes is None:
+        pass
+    elif isinstance(nodes, DataFrame):
         keys = nodes.select(F.col(nodes.columns[0]).alias("node")).where(F.col("node").isNotNull()).distinct()
         df = df.join(keys, "node", "left_semi")
     else:
