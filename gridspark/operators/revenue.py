@@ -107,8 +107,20 @@ def revenue_kpi(market_revenue: DataFrame, fleet_capacity: DataFrame, periods) -
 
 
 def battery_revenues(market_revenue: DataFrame, fleet_capacity: DataFrame, start, end) -> DataFrame:
-    """Merchant revenue KPI over one period, in $/kW/year."""
-    return revenue_kpi(market_revenue, fleet_capacity, [("p", start, end)]).select("value")
+    """Merchant revenue KPI over one period, in $/kW/year.
+
+    One period needs no period key: a global aggregate returns exactly one row, also when the
+    period holds no revenue.
+    """
+    from gridspark.functions.time import closed_local_window, whole_days
+
+    days = whole_days(start, end)
+    if days <= 0:
+        raise ValueError("a revenue period needs an end after its start")
+    raw = prefilter_periods(market_revenue, "timestamp", [("p", start, end)])
+    cells = index_cells(raw, fleet_capacity).where(closed_local_window("timestamp", start, end))
+    total = sum((F.coalesce(F.sum(g), F.lit(0.0)) for g in GROUPS[1:]), F.coalesce(F.sum(GROUPS[0]), F.lit(0.0)))
+    return cells.agg((total * 365.0 / float(days) / 1000.0).alias("value"))
 
 
 def service_group_revenue(market_revenue: DataFrame, agg_energy: bool = False, agg_rt_energy: bool = True,
