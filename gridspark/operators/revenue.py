@@ -82,13 +82,21 @@ def revenue_index_daily(market_revenue: DataFrame, fleet_capacity: DataFrame) ->
     return daily.select("day", *GROUPS, (F.col("da_energy") + F.col("rt_energy") + F.col("as")).alias("total"))
 
 
+def _unfold(one_row: DataFrame, values: dict) -> DataFrame:
+    """Turn a one-row aggregate into rows ``(period, value)``, one per entry of ``values``."""
+    pairs = [F.struct(F.lit(pid).alias("period"), v.cast("double").alias("value")) for pid, v in values.items()]
+    return one_row.select(F.inline(F.array(*pairs)))
+
+
 def revenue_kpi(market_revenue: DataFrame, fleet_capacity: DataFrame, periods) -> DataFrame:
     """Per period ``(id, start, end)``: annualised merchant revenue in $/kW/year.
 
     The sum of the index cells with ``start 00:00 <= timestamp <= end 00:00`` times 365,
-    divided by the whole days from start to end and by 1000.
+    divided by the whole days from start to end and by 1000.  All periods come from one global
+    aggregate of conditional sums, so there is no shuffle by period and an empty period still
+    gets its row (with 0).
     """
-    from gridspark.functions.time import whole_days
+    from gridspark.functions.time import closed_local_window, whole_days
     from gridspark.operators.common import as_periods
 
     periods = as_periods(periods)
@@ -96,14 +104,17 @@ def revenue_kpi(market_revenue: DataFrame, fleet_capacity: DataFrame, periods) -
         if e is None or whole_days(s, e) <= 0:
             raise ValueError("a revenue period needs an end after its start")
     raw = prefilter_periods(market_revenue, "timestamp", periods)
-    cells = tag_periods(index_cells(raw, fleet_capacity), "timestamp", periods)
-    total = sum((F.coalesce(F.sum(g), F.lit(0.0)) for g in GROUPS[1:]), F.coalesce(F.sum(GROUPS[0]), F.lit(0.0)))
-    days = F.create_map(*[x for pid, s, e in periods for x in (F.lit(pid), F.lit(float(whole_days(s, e))))])
-    sums = cells.groupBy("period").agg(total.alias("total"))
-    spine = cells.sparkSession.createDataFrame([(pid,) for pid, _, _ in periods], "period string")
-    return spine.join(sums, "period", "left").select(
-        "period", (F.coalesce(F.col("total"), F.lit(0.0)) * 365.0 / days[F.col("period")] / 1000.0).alias("value")
-    )
+    cells = index_cells(raw, fleet_capacity)
+    aggs = []
+    for i, (pid, s, e) in enumerate(periods):
+        inside = closed_local_window("timestamp", s, e)
+        total = None
+        for g in GROUPS:
+            part = F.coalesce(F.sum(F.when(inside, F.col(g))), F.lit(0.0))
+            total = part if total is None else total + part
+        aggs.append((total * 365.0 / float(whole_days(s, e)) / 1000.0).alias(f"v{i}"))
+    one_row = cells.agg(*aggs)
+    return _unfold(one_row, {pid: F.col(f"v{i}") for i, (pid, _, _) in enumerate(periods)})
 
 
 def battery_revenues(market_revenue: DataFrame, fleet_capacity: DataFrame, start, end) -> DataFrame:
@@ -291,28 +302,40 @@ def regulation_kpi(anc_prices: DataFrame, market_volume: DataFrame, periods, mar
     """Per period: regulation up and down price means weighted by day-ahead regulation volumes ($/MW).
 
     Day-ahead prices are taken in the system-wide region only; real-time prices in every
-    region.  Weights are the period sums of ``ifm ru`` and ``ifm rd`` volumes.
+    region.  Weights are the period sums of ``ifm ru`` and ``ifm rd`` volumes.  Each side is one
+    global aggregate of conditional means and sums over all periods, unfolded to one row per
+    period; the two meet on the period id.
     """
+    from gridspark.functions.time import closed_local_window
     from gridspark.operators.common import as_periods
 
     periods = as_periods(periods)
-    prices = as_rows(anc_prices, market)
+    prices = as_rows(prefilter_periods(anc_prices, "intervalstarttime", periods), market)
     if market == "da":
         prices = prices.where(F.col("anc_region") == F.lit(region))
-    prices = tag_periods(prices, "timestamp", periods, instant_col="ts_utc")
-    means = prices.groupBy("period").agg(F.avg("reg_up").alias("up"), F.avg("reg_down").alias("down"))
-    vols = volume_rows(market_volume, drop_mislabelled=False).where(F.col("market").isin("ifm ru", "ifm rd"))
-    vols = tag_periods(vols, "timestamp", periods, instant_col="ts_utc")
-    weights = vols.groupBy("period").agg(
-        F.coalesce(F.sum(F.when(F.col("market") == "ifm ru", F.col("volume_mw"))), F.lit(0.0)).alias("w_up"),
-        F.coalesce(F.sum(F.when(F.col("market") == "ifm rd", F.col("volume_mw"))), F.lit(0.0)).alias("w_down"),
-    )
-    spine = anc_prices.sparkSession.createDataFrame([(pid,) for pid, _, _ in periods], "period string")
-    j = spine.join(means, "period", "left").join(weights, "period", "left")
-    w_up = F.coalesce(F.col("w_up"), F.lit(0.0))
-    w_down = F.coalesce(F.col("w_down"), F.lit(0.0))
-    value = safe_divide(F.col("up") * w_up + F.col("down") * w_down, w_up + w_down)
-    return j.select("period", value.alias("value"))
+    vols = volume_rows(prefilter_periods(market_volume, "timestamp", periods), drop_mislabelled=False)
+    vols = vols.where(F.col("market").isin("ifm ru", "ifm rd"))
+    price_aggs, vol_aggs = [], []
+    for i, (_, s, e) in enumerate(periods):
+        inside = closed_local_window("timestamp", s, e)
+        price_aggs += [F.avg(F.when(inside, F.col("reg_up"))).alias(f"up{i}"),
+                       F.avg(F.when(inside, F.col("reg_down"))).alias(f"down{i}")]
+        ru = inside & (F.col("market") == "ifm ru")
+        rd = inside & (F.col("market") == "ifm rd")
+        vol_aggs += [F.coalesce(F.sum(F.when(ru, F.col("volume_mw"))), F.lit(0.0)).alias(f"wu{i}"),
+                     F.coalesce(F.sum(F.when(rd, F.col("volume_mw"))), F.lit(0.0)).alias(f"wd{i}")]
+
+    def unfold_pairs(one_row: DataFrame, a: str, b: str) -> DataFrame:
+        pairs = [F.struct(F.lit(pid).alias("period"), F.col(f"{a}{i}").alias(a), F.col(f"{b}{i}").alias(b))
+                 for i, (pid, _, _) in enumerate(periods)]
+        return one_row.select(F.inline(F.array(*pairs)))
+
+    # Each side is one row per period; they meet on the period id.
+    means = unfold_pairs(prices.agg(*price_aggs), "up", "down")
+    weights = unfold_pairs(vols.agg(*vol_aggs), "wu", "wd")
+    j = means.join(weights, "period")
+    up, down, wu, wd = F.col("up"), F.col("down"), F.col("wu"), F.col("wd")
+    return j.select("period", safe_divide(up * wu + down * wd, wu + wd).alias("value"))
 
 
 def regulation_prices(anc_prices: DataFrame, market_volume: DataFrame, start, end, market: str = "da") -> DataFrame:

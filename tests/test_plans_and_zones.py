@@ -35,6 +35,12 @@ def test_jobs_run_no_python_on_executors(spark, sf_dir, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+@pytest.mark.parametrize("job", _jobs())
+def test_jobs_have_no_cartesian_or_nested_loop_joins(spark, sf_dir, job):
+    plan = _plan(job(spark, sf_dir))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, plan
+
+
 @pytest.mark.parametrize(
     "name", ["price_spreads", "negative_price_hours", "node_spread_ranking", "price_extremes", "congestion_prices"]
 )
