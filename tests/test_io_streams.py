@@ -167,3 +167,16 @@ def test_curated_reads_built_tables_and_refreshes_on_request(spark, small_dir):
         "interval_start_utc").distinct().count()
     with pytest.raises(ValueError):
         curation.curated(spark, small_dir, "unknown")
+
+
+def test_stream_keeps_running_with_a_processing_time_trigger(spark, small_dir, scratch):
+    src = os.path.join(scratch, "feed")
+    read_table(spark, small_dir, "lmp").repartition(2).write.parquet(src)
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    query = jobs.run_rt_daily_spreads(spark, src, table, ckpt, trigger={"processingTime": "1 second"})
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        assert spark.read.parquet(table).count() > 0
+    finally:
+        query.stop()
