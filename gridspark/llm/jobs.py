@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import licenses, mixing, quality, simhash, token_codes, vectors
+from gridspark.llm import (
+    language_model, licenses, mixing, pieces, quality, repeats, simhash, token_codes, token_counting, vectors,
+)
 from gridspark.llm.staging import staged
 from gridspark.llm.words import count_words
 from gridspark.session import output_dir
@@ -55,3 +57,27 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate groups of all vectors."""
     return vectors.near_duplicate_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps once passages of earlier documents are removed."""
+    return repeats.remove_repeats(_documents(spark, tables_dir))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learned from the training documents."""
+    return language_model.score_documents(_documents(spark, tables_dir))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, ranks: str | None = None) -> DataFrame:
+    """Token counts of every document before and after contacts are hidden and repeated lines dropped."""
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    counted = token_counting.count_tokens(_documents(spark, tables_dir), ranks)
+    edited = token_counting.apply_edits(counted, ranks, token_counting.redactions)
+    return edited.select("doc_id", "n_before", "n_edits", "n_encoded", F.get("tokens", F.lit(1)).cast("long").alias("n_tokens"))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_documents(_documents(spark, tables_dir), model)

@@ -110,13 +110,16 @@ def with_text_measures(df: DataFrame, text: str, prefix: str = "") -> DataFrame:
     ).drop(words, rough, close, lines)
 
 
-def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = 0.2) -> DataFrame:
+def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = 0.2,
+                    carry: bool = False) -> DataFrame:
     """One row per document: its measures, the verdict and the text without failed lines.
 
     Columns: the id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
-    lost_words (words of failed lines) and clean_text.  Other columns of ``docs`` are not read.
+    lost_words (words of failed lines) and clean_text.  Other columns of ``docs`` are not read, unless ``carry`` asks for the
+    whole row as a struct ``row``.
     """
-    df = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    row = [F.struct(*docs.columns).alias("row")] if carry else []
+    df = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *row)
     df = with_text_measures(df, "text")
     judged = F.transform(
         F.split(F.coalesce("text", F.lit("")), "\n"),
@@ -133,5 +136,12 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         df,
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("lost_words") <= F.col("n_words") * max_lost)).alias("kept"),
-        "lost_words", "clean_text",
+        "lost_words", "clean_text", *(["row"] if carry else []),
     )
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without rejected documents and failed lines; ``n_chars``, where there is one, follows the text."""
+    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    kept = clean_documents(docs, carry=True).where("kept")
+    return kept.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -110,3 +110,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = of_root.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = of_root.join(smallest, "root").select("fp", "component_id")
     return prints.join(found, "fp").select("doc_id", "fp", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with the smallest doc_id of each near-duplicate group; rows equal in id and text stay once.
+
+    Rows without an id cannot be named by another's group and stay, unless they are exact copies.
+    """
+    found = near_duplicates(docs)
+    extra = found.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
