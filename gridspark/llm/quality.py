@@ -110,7 +110,7 @@ def with_text_measures(df: DataFrame, text: str, prefix: str = "") -> DataFrame:
     ).drop(words, rough, close, lines)
 
 
-def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = 0.2,
+def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = 0.3,
                     carry: bool = False) -> DataFrame:
     """One row per document: its measures, the verdict and the text without failed lines.
 
