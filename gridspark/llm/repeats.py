@@ -91,23 +91,22 @@ class Block:
 
 def common_extension(prefix, powers, a, b, most: int) -> np.ndarray:
     """Length of the common beginning, up to ``most``, of the strings at a and b."""
-    same = np.zeros(len(a), np.int64)
-    step = 1 << (most.bit_length() - 1)
+    same = np.full(len(a), most)
+    differ = np.flatnonzero(prefix[a + most] - prefix[a] * powers[most] != prefix[b + most] - prefix[b] * powers[most])
+    x, y, found, step = a[differ], b[differ], np.zeros(len(differ), np.int64), 1 << (most.bit_length() - 1)
     while step:
-        x, y, fits = a + same, b + same, same + step <= most
-        x, y = np.where(fits, x, 0), np.where(fits, y, 0)
         equal = prefix[x + step] - prefix[x] * powers[step] == prefix[y + step] - prefix[y] * powers[step]
-        same += step * (fits & equal)
-        step >>= 1
+        grown = step * equal
+        x, y, found, step = x + grown, y + grown, found + grown, step >> 1
+    same[differ] = np.minimum(found, most - 1)
     return same
 
 
 def sort_suffixes(text: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes at ``starts`` within each group by their first ``length`` bytes, and which equal the one before."""
-    padded = np.concatenate([text, np.zeros(64, np.uint8)])
-    first = np.zeros(len(starts), np.uint64)
-    for i in range(8):
-        first = first << np.uint64(8) | padded[starts + i].astype(np.uint64)
+    padded = np.concatenate([text, np.zeros(2 * length + 64, np.uint8)])
+    eight = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))  # the eight bytes from each position
+    first = eight[starts].astype(np.uint64)
     begin = np.lexsort((first, group))
     for base in BASES:
         powers = np.array([pow(base, i, 1 << 64) for i in range(length + 64)], np.uint64)
@@ -142,7 +141,8 @@ def sort_suffixes(text: np.ndarray, starts: np.ndarray, group: np.ndarray, lengt
         if len(order) > 1:
             same[1:] = (g[1:] == g[:-1]) & (common_extension(prefix, powers, starts[order[1:]], starts[order[:-1]], length) >= length)
         pairs = np.flatnonzero(same)
-        if all((padded[starts[order[pairs]] + i] == padded[starts[order[pairs - 1]] + i]).all() for i in range(length)):
+        a, b = starts[order[pairs]], starts[order[pairs - 1]]
+        if all((eight[a + i] == eight[b + i]).all() for i in [*range(0, length - 7, 8), length - 8]):
             return order, same
     raise ArithmeticError("every hash base had a collision")
 
