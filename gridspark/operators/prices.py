@@ -154,8 +154,9 @@ def price_extremes(lmp: DataFrame, first_date="2024-01-01", final_date=None) ->
     """Daily minimum and maximum day-ahead price per node over a closed local date range."""
     rows = price_rows(lmp.where(instant_prefilter("intervalstarttime", first_date, final_date)), "da")
     rows = rows.where(closed_local_window("timestamp", first_date, final_date))
-    daily = daily_price_stats(rows, by=("node",))
-    return daily.select("node", "day", F.col("min_lmp").alias("daily_min"), F.col("max_lmp").alias("daily_max"))
+    # Copies cannot change an extreme, so a plain partial aggregate does.
+    daily = rows.groupBy("node", "day").agg(F.min("lmp").alias("daily_min"), F.max("lmp").alias("daily_max"))
+    return fill_gaps(daily, ["node"], "day", "1 day", {"daily_min": F.lit(None).cast("double"), "daily_max": F.lit(None).cast("double")})
 
 
 def congestion_prices(lmp: DataFrame, first_date="2024-01-01", final_date=None) -> DataFrame:

@@ -1,14 +1,17 @@
 """Folder scans: CSV files whose column orders differ, and ZIP report archives.
 
 Spark's CSV reader maps columns by position, so files written with another column order
-would be silently misread.  ``scan_csv_folder`` reads every line as text columns, finds each
-file's header line, and maps the values to the declared columns by name; all of it runs as
-Spark expressions over the distributed read.  Files whose names start with ``.`` or ``_``
+would be silently misread.  ``scan_csv_folder`` looks at each file's first line, then reads all
+files of one layout together and picks the declared columns by name.  Files whose names start with ``.`` or ``_``
 are ignored, as Spark ignores hidden files.
 """
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,51 +21,61 @@ def _schema(schema) -> T.StructType:
     return schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
 
 
-def scan_csv_folder(spark: SparkSession, path: str, schema, glob: str = "*.csv") -> DataFrame:
+def scan_csv_folder(spark: SparkSession, path: str, schema, glob: str = "*.csv", multi_line: bool = False,
+                    bad_values: str = "fail") -> DataFrame:
     """Read a folder of CSV files with header lines, matching columns by header name.
 
-    Values are cast to the declared types (instants honour their written offsets, empty
-    fields are null, ``NaN`` is NaN).  Every file must hold the declared columns, in any order.
+    Columns may stand in any order.  Columns that are not declared are ignored, declared ones that
+    a file lacks are null, and a file whose first line names no declared column is an error.  Values
+    are cast to the declared types (instants honour their written offsets, empty fields are null,
+    ``NaN`` is NaN); one that cannot be read stops the job, or becomes null with
+    ``bad_values="null"``.  ``multi_line`` allows line breaks inside quotes; such files are not split.
 
-    Header lines are found by content (a line naming every declared column), giving one small
-    row per file; rows are matched to their file's header by a join on the file path, which
-    adaptive execution broadcasts while that per-file table is small and shuffles beyond it.
+    The files are grouped by header and each layout is read once, typed by its own header, so rows
+    are never shuffled or joined to find out what they mean.
     """
+    if bad_values not in ("fail", "null"):
+        raise ValueError("bad_values must be 'fail' or 'null'")
     schema = _schema(schema)
-    names = [f.name for f in schema.fields]
-    width = len(names)
-    text = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    raw = (
-        spark.read.schema(text)
-        .option("header", False)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", "")
-        .option("pathGlobFilter", glob)
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
-    )
-    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    name_set = F.array(*[F.lit(n) for n in names])
-    # A header line names every declared column exactly once.
-    is_header = F.size(F.array_intersect(cells, name_set)) == F.lit(width)
-    headers = raw.where(is_header).groupBy("_file").agg(F.first(cells).alias("_header"))
-    data = raw.where(~is_header).join(headers, "_file", "inner")
-    out = []
-    for f in schema.fields:
-        pos = F.array_position(F.col("_header"), F.lit(f.name)).cast("int")
-        value = F.element_at(F.array(*[F.col(f"_c{i}") for i in range(width)]), pos)
-        out.append(_cast_text(value, f.dataType).alias(f.name))
-    return data.select(*out)
-
-
-def _cast_text(value, dtype: T.DataType):
+    layouts = _files_by_header(spark, path, glob)
+    tables = []
+    for header, paths in layouts.items():
+        at = {name: i for i, name in reversed(list(enumerate(header)))}
+        if not any(f.name in at for f in schema.fields):
+            raise ValueError(f"{paths[0]} has no header line with a declared column: {', '.join(header)[:200]}")
+        text = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        rows = spark.read.schema(text).option("header", True).option("nullValue", "").option("multiLine", multi_line).csv(paths)
+        tables.append(rows.select(*(
+            (_cast_text(F.col(f"_c{at[f.name]}"), f.dataType, bad_values == "fail") if f.name in at else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields)))
+    return reduce(DataFrame.unionAll, tables) if tables else spark.createDataFrame([], schema)
+
+
+def _files_by_header(spark: SparkSession, path: str, glob: str) -> dict[tuple[str, ...], list[str]]:
+    """Paths of the non-empty files of a folder by their first line's fields."""
+    lines = spark.read.option("pathGlobFilter", glob).text(path).where("_metadata.file_block_start = 0")
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at"))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("line"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in first.orderBy("file").toLocalIterator():
+        header = tuple(next(csv.reader([row["line"].removeprefix("\ufeff")]), []))
+        found.setdefault(header, []).append(unquote(row["file"]))
+    return found
+
+
+def _cast_text(value, dtype: T.DataType, strict: bool = False):
     if isinstance(dtype, T.StringType):
         return value
     if isinstance(dtype, T.TimestampType):
-        return F.try_to_timestamp(value)
-    if isinstance(dtype, T.DateType):
-        return F.try_to_date(value)
-    return value.try_cast(dtype)
+        cast = F.try_to_timestamp(value)
+    elif isinstance(dtype, T.DateType):
+        cast = F.try_to_date(value)
+    else:
+        cast = value.try_cast(dtype)
+    if not strict:
+        return cast
+    complaint = F.concat(F.lit(f"not a {dtype.simpleString()}: "), value)
+    return F.when(value.isNotNull() & cast.isNull(), F.raise_error(complaint).cast(dtype)).otherwise(cast)
 
 
 def scan_zip_archives(spark: SparkSession, path: str, schema, member_suffix: str = ".csv") -> DataFrame:
@@ -120,6 +133,8 @@ def scan_report_archives(spark: SparkSession, path: str, report: str = "master_l
         raise ValueError(f"report must be one of {sorted(REPORT_SCHEMAS)}, got {report!r}")
     df = scan_zip_archives(spark, path, RAW_SCHEMAS[REPORT_SCHEMAS[report]])
     for col, value in (("RESOURCE_ID", resource_id), ("RESOURCE_AGG_TYPE", agg_type), ("RESOURCE_TYPE", resource_type)):
-        if value is not None and col in df.columns:
+        if value is not None:
+            if col not in df.columns:
+                raise ValueError(f"{report} reports have no column {col} to select by")
             df = df.where(F.col(col) == F.lit(value))
     return df

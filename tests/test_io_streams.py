@@ -180,3 +180,27 @@ def test_stream_keeps_running_with_a_processing_time_trigger(spark, small_dir, s
         assert spark.read.parquet(table).count() > 0
     finally:
         query.stop()
+
+
+def _write(folder, name, text):
+    with open(os.path.join(folder, name), "w", newline="") as fh:
+        fh.write(text)
+
+
+def test_csv_layouts_lose_no_file(spark, scratch):
+    # Made-up files: a leading extra column, a missing column, another order and a quoted line break.
+    _write(scratch, "extra.csv", "c,a,b\nx,1,one\n")
+    _write(scratch, "missing.csv", "a\n2\n")
+    _write(scratch, "order 3.csv", 'b,a\n"th\nree",3\n')
+    _write(scratch, "empty.csv", "")
+    got = files.scan_csv_folder(spark, scratch, "a int, b string", multi_line=True)
+    assert sorted(map(tuple, got.collect())) == [(1, "one"), (2, None), (3, "th\nree")]
+
+
+def test_csv_problems_are_reported(spark, scratch):
+    _write(scratch, "bad.csv", "a,b\nmany,one\n")
+    assert files.scan_csv_folder(spark, scratch, "a int, b string", bad_values="null").collect() == [(None, "one")]
+    with pytest.raises(Exception, match="not a int: many"):
+        files.scan_csv_folder(spark, scratch, "a int, b string").collect()
+    with pytest.raises(ValueError, match="no header line"):
+        files.scan_csv_folder(spark, scratch, "x int")
