@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.blocks import by_part, into_blocks
+from gridspark.llm.blocks import by_part, into_blocks, pack_sorted, unpack_sorted
 from gridspark.llm.words import lower_words
 
 ORDER, STRENGTH = 2, 200.0
@@ -75,33 +75,36 @@ def _probabilities(grams: Grams, counts: np.ndarray, at: np.ndarray, m: int, str
     return (counts[grams.of[m, at]] + strength * lower) / (counts[grams.of[m - 1, at - 1]] + strength)
 
 
-def automaton(grams: Grams, counts: np.ndarray, strength: float, total: float) -> tuple[dict, dict]:
-    """Arcs (n-gram to log-probability) and failure arcs (context to log-weight) that a block's texts can meet."""
-    arcs, weights = {}, {}
+NO_ARC = 1.0  # log-probabilities are never positive
+
+
+def automaton(grams: Grams, counts: np.ndarray, strength: float, total: float) -> tuple[list[float], list[float]]:
+    """For each n-gram of a block: the log-probability of its arc (or NO_ARC), and its failure weight as a context."""
+    arcs, weights = np.full(len(counts), NO_ARC), np.zeros(len(counts))
     for m in range(grams.order):
         keys, at = np.unique(grams.of[m], return_index=True)
         known = (counts[keys] > 0) & (grams.distinct[keys] != 0)
         if m + 1 < grams.order:
-            weights.update(zip(keys[known].tolist(), np.log10(strength / (counts[keys[known]] + strength)).tolist()))
+            weights[keys[known]] = np.log10(strength / (counts[keys[known]] + strength))
         known &= grams.distinct[keys] != START
-        keys, at = keys[known], at[known]
-        arcs.update(zip(keys.tolist(), np.log10(_probabilities(grams, counts, at, m, strength, total)).tolist()))
-    return arcs, weights
+        arcs[keys[known]] = np.log10(_probabilities(grams, counts, at[known], m, strength, total))
+    return arcs.tolist(), weights.tolist()
 
 
-def walk(keys: list[list[int]], arcs: dict, weights: dict, unknown: float) -> float:
+def walk(keys: list[list[int]], arcs: list[float], weights: list[float], unknown: float) -> float:
     """Log-probability of one text; ``keys[m][i]`` is the (m+1)-gram that ends at token i, token 0 the start."""
-    score, held, longest = 0.0, 1, len(keys) - 1
-    held = min(held, longest)
+    longest = len(keys) - 1
+    score, held = 0.0, min(1, longest)
     for i in range(1, len(keys[0])):
-        while (arc := arcs.get(keys[held][i])) is None and held:
-            score += weights.get(keys[held - 1][i - 1], 0.0)
+        while (arc := arcs[keys[held][i]]) > 0 and held:
+            score += weights[keys[held - 1][i - 1]]
             held -= 1
-        if arc is None:
+        if arc > 0:
             score += unknown
         else:
             score += arc
-            held = min(held + 1, longest)
+            if held < longest:
+                held += 1
     return score
 
 
@@ -138,11 +141,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def asked(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         g = Grams(table, order)
-        rows = [(p, key[0].as_py(), g.distinct[at].tobytes(), g.counts[at].astype(np.int32).tobytes()) for p, at in by_part((g.distinct % np.uint64(parts)).astype(np.int64), parts)]
+        rows = [(p, key[0].as_py(), pack_sorted(g.distinct[at]), g.counts[at].astype(np.int32).tobytes()) for p, at in by_part((g.distinct % np.uint64(parts)).astype(np.int64), parts)]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["part", "block", "keys", "counts"])
 
     def summed(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
+        keys = [unpack_sorted(x) for x in table["keys"].to_pylist()]
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)
         distinct, of = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(of, counts, len(distinct)).astype(np.int64)[of]

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridspark.llm.blocks import by_part, into_blocks
+from gridspark.llm.blocks import by_part, into_blocks, pack_sorted, unpack_sorted
 
 LENGTH, MARK = 50, 20
 CHUNK = 1 << 17
@@ -181,11 +181,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         last = np.append(first[1:], len(mark)) - 1 if len(first) else first
         several = (doc[first] != doc[last]).astype(np.uint64)
         mark = mark[first] & ~np.uint64(1) | several  # the lowest bit tells whether several documents here have it
-        rows = [(p, key[0].as_py(), mark[at].tobytes()) for p, at in by_part((mark >> np.uint64(1)) % np.uint64(parts), parts)]
+        rows = [(p, key[0].as_py(), pack_sorted(mark[at])) for p, at in by_part((mark >> np.uint64(1)) % np.uint64(parts), parts)]
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 3, (pa.int32(), pa.int32(), pa.binary()))], ["part", "block", "marks"])
 
     def shared_marks(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x, np.uint64) for x in table["marks"].to_pylist()]
+        lists = [unpack_sorted(x) for x in table["marks"].to_pylist()]
         every = np.sort(np.concatenate(lists))
         mark = every >> np.uint64(1)
         known = (every & np.uint64(1)).astype(bool)
