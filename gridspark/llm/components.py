@@ -11,10 +11,11 @@ from gridspark.llm.staging import staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``edges`` (columns a and b); equal roots mean one component.
 
-    Each round gives every node the neighbour (or itself) that comes first in a random order of
-    that round, and merges nodes into what they chose.  The graph shrinks by a constant factor on
-    average, whatever its shape, and is written to the shared folder in between.  Hub nodes are
-    safe: their minimum is pre-aggregated, and adaptive execution splits their joins.
+    Each round gives every node the one that comes first, in a random order of that round, among all
+    nodes up to two edges away, and merges nodes into what they got.  Stars and dense groups, which
+    near copies mostly form, are done after one round; any other graph shrinks by a constant factor
+    on average.  It is written to the shared folder in between.  Hub nodes are safe: their minimum is
+    pre-aggregated, and adaptive execution splits their joins.
     """
     spark = edges.sparkSession
     edges = staged(edges.select("a", "b").where("a <> b").distinct(), "edges")
@@ -22,10 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         order = F.lit(len(maps))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = F.min(F.struct(F.xxhash64("b", order).alias("h"), F.col("b")))
-        own = F.struct(F.xxhash64("a", order).alias("h"), F.col("a").alias("b"))
-        chosen = both.groupBy("a").agg(first.alias("near")).select(F.col("a").alias("node"), F.least("near", own)["b"].alias("root"))
-        chosen = staged(chosen, "roots")
+        # The first neighbour of each node; the first of those around a node lies within two edges.
+        first = both.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", order).alias("h"), F.col("b").alias("node"))).alias("first"))
+        own = F.struct(F.xxhash64("a", order).alias("h"), F.col("a").alias("node"))
+        first = first.select(F.col("a").alias("b"), F.least("first", own).alias("first"))
+        chosen = both.join(first, "b").groupBy("a").agg(F.min("first")["node"].alias("root"))
+        chosen = staged(chosen.withColumnRenamed("a", "node"), "roots")
         maps.append(chosen)
         left = chosen.toDF("a", "p")
         right = chosen.toDF("b", "q")

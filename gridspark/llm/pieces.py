@@ -1,138 +1,192 @@
-"""SentencePiece encoding and decoding as a relational lattice.
+"""SentencePiece encoding and decoding as a lattice of pieces.
 
 No piece runs from a letter into a following space, so a text falls apart into words (spaces in front
-included) that are encoded alone.  Each distinct word is exploded into its substrings, these are
-joined with the piece table, and the edges found are grouped by word and folded into one path: the
-best-scoring one for unigram models, the one that merging best pairs first arrives at for BPE
-models, whose scores are merge ranks.  Characters without a piece of their own become byte pieces.
-
-The piece table has a fixed size, set by the model file, and is broadcast.  Encoded words go back to
-the blocks of documents that use them, so no task holds the whole vocabulary.  Rare words of more than
-``LATTICE_CHARS`` characters (addresses, data without spaces) would have quadratic lattices and are
-encoded where they stand, by the model itself.
+included) that are encoded alone.  The distinct words of a batch are exploded into all substrings no
+longer than the longest piece; these are equi-joined with the piece table, and the matches are the
+edges of one lattice per word.  A fold over each lattice leaves one path: the best-scoring one
+(Viterbi) for unigram models, the one that merging best pairs first arrives at for BPE models, whose
+scores are merge ranks.  Characters without a piece of their own become byte pieces.
+
+Every step works on whole arrays of words inside the task that holds their texts.  Nothing is
+shuffled, and the piece table has a fixed size, set by the model file.  Words of more than
+``LATTICE_CHARS`` characters (addresses, data without spaces) would need long folds and are encoded by
+the model's own library.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gridspark.llm.blocks import into_blocks
-from gridspark.llm.words import select_once
-
 SPACE = "▁"
 LATTICE_CHARS = 64
+LATTICE_WORDS = 4096
+CACHED_WORDS = 300_000
+TEXT_BYTES = 4 << 20
 BPE = 2
-#: A word starts at a space behind anything else.
-BORDER = f"(?<=[^{SPACE}])(?={SPACE})"
-
-
-def read_pieces(spark: SparkSession, model: str) -> tuple[DataFrame, int, float, bool]:
-    """``(piece, id, score)`` of all pieces that can stand in a text, the id of byte 0, the score of an unknown character, and whether the model merges pairs."""
+WORD = re.compile(" +[^ ]*")
+BASE = np.uint64(0x9E3779B97F4A7C15)
+NEVER = np.iinfo(np.int32).max
+
+
+class PieceTable:
+    """Pieces with ids and scores, ready to be joined by hash; spaces are plain spaces here."""
+
+    def __init__(self, pieces: list[tuple[str, int, float]], byte_zero: int, merges: bool):
+        self.byte_zero, self.merges = byte_zero, merges
+        self.longest = max(len(p) for p, _, _ in pieces)
+        chars = np.array([p for p, _, _ in pieces], f"<U{self.longest}").view(np.uint32).reshape(len(pieces), -1)
+        lengths = np.array([len(p) for p, _, _ in pieces])
+        keys = np.zeros(len(pieces), np.uint64)
+        for n in range(self.longest):
+            keys = np.where(n < lengths, keys * BASE + chars[:, n] + np.uint64(1), keys)
+        order = np.argsort(keys)
+        self.keys, self.chars, self.lengths = keys[order], chars[order], lengths[order]
+        self.ids = np.array([i for _, i, _ in pieces], np.int32)[order]
+        self.scores = np.array([s for _, _, s in pieces])[order]
+        self.unknown = self.scores.min() - 10
+        self.ranks = np.unique(-self.scores, return_inverse=True)[1].astype(np.int32)
+        self.seen = np.zeros(1 << 20, bool)  # whether any key starts with these 20 bits
+        self.seen[self.keys >> np.uint64(44)] = True
+
+    def lattice(self, chars: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Row in the table (or -1) of each word's substring by word, start and number of characters."""
+        words, width = chars.shape
+        found = np.full((words, width + 1, self.longest + 1), -1, np.int32)
+        keys = np.zeros((words, width + 1), np.uint64)
+        for n in range(1, min(self.longest, width) + 1):
+            keys = keys[:, :-1] * BASE + chars[:, n - 1 :] + np.uint64(1)
+            word, start = np.nonzero(self.seen[keys >> np.uint64(44)] & (np.arange(n, width + 1) <= lengths[:, None]))
+            key = keys[word, start]
+            row = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            same = (self.keys[row] == key) & (self.lengths[row] == n)
+            for i in range(n):  # equal hashes are not taken for equal text
+                same &= self.chars[row, i] == chars[word, start + i]
+            found[word[same], start[same], n] = row[same]
+        return found
+
+    def merged(self, lattice: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where the piece that starts at each position ends (0 inside a piece) after merging best pairs first, the left one of equals."""
+        words, width = lattice.shape[0], lattice.shape[1] - 1
+        ends = np.tile(np.arange(1, width + 2), (words, 1))
+        starts = np.maximum(ends - 2, 0)  # of the piece that ends at each position
+
+        def rank(word, start, end):
+            row = lattice[word, start, np.minimum(end - start, self.longest)]
+            return np.where((row >= 0) & (end <= lengths[word]) & (end - start <= self.longest), self.ranks[row], NEVER)
+
+        word = np.arange(words)
+        pairs = rank(word[:, None], np.arange(width)[None, :], np.arange(2, width + 2)[None, :])
+        pairs = np.concatenate([pairs, np.full((words, 1), NEVER)], 1)
+        while True:
+            own = pairs[word]
+            left = own.argmin(1)
+            more = own[np.arange(len(word)), left] < NEVER
+            word, left = word[more], left[more]
+            if not len(word):
+                return ends
+            middle = ends[word, left]
+            end = ends[word, middle]
+            ends[word, left], ends[word, middle], starts[word, end] = end, 0, left
+            before = starts[word, left]
+            pairs[word, middle] = NEVER
+            pairs[word, before] = rank(word, before, end)
+            pairs[word, left] = rank(word, left, ends[word, end])  # after the line above, which names this piece if none is before it
+
+    def best_path(self, lattice: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where the piece that starts at each position of the best-scoring path ends (0 elsewhere); of equals, the longer last piece."""
+        words, width = lattice.shape[0], lattice.shape[1] - 1
+        best, taken = np.zeros((words, width + 1)), np.zeros((words, width + 1), np.int64)
+        for end in range(1, width + 1):
+            best[:, end] = -np.inf
+            for n in range(1, min(end, self.longest) + 1):
+                row = lattice[:, end - n, n]
+                score = best[:, end - n] + np.where(row >= 0, self.scores[row], self.unknown if n == 1 else -np.inf)
+                better = (score >= best[:, end]) & (score > -np.inf)
+                best[better, end], taken[better, end] = score[better], n
+        ends, word, at = np.zeros((words, width + 1), np.int64), np.arange(words), lengths.copy()
+        while len(word := word[at[word] > 0]):
+            start = at[word] - taken[word, at[word]]
+            ends[word, start] = at[word]
+            at[word] = start
+        return ends
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as little-endian 32-bit integers."""
+        out: list[bytes] = [b""] * len(words)
+        by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
+        for a in range(0, len(words), LATTICE_WORDS):
+            own = by_length[a : a + LATTICE_WORDS]
+            lengths = np.array([len(words[i]) for i in own])
+            chars = np.array([words[i] for i in own], f"<U{lengths[-1]}").view(np.uint32).reshape(len(own), -1)
+            lattice = self.lattice(chars, lengths)
+            ends = (self.merged if self.merges else self.best_path)(lattice, lengths)
+            word, start = np.nonzero((ends > 0) & (np.arange(ends.shape[1]) < lengths[:, None]))
+            row = lattice[word, start, ends[word, start] - start]
+            lone = [chr(c).encode("utf-8", "surrogatepass") for c in chars[word[row < 0], start[row < 0]]]
+            number = np.ones(len(row), np.int64)
+            number[row < 0] = [len(b) for b in lone]
+            ids = np.repeat(self.ids[row], number)
+            ids[np.repeat(row < 0, number)] = np.frombuffer(b"".join(lone), np.uint8).astype(np.int32) + self.byte_zero
+            cuts = (4 * np.cumsum(np.bincount(word, number, len(own)))).astype(np.int64).tolist()
+            data = ids.astype("<i4").tobytes()
+            for i, begin, end in zip(own, [0, *cuts], cuts):
+                out[i] = data[begin:end]
+        return out
+
+
+def read_pieces(model: str) -> PieceTable:
+    """All pieces of a model file that can stand in a text."""
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
 
     with open(model, "rb") as f:
         merges = sentencepiece_model_pb2.ModelProto.FromString(f.read()).trainer_spec.model_type == BPE
-
     p = sentencepiece.SentencePieceProcessor(model_file=model)
     plain = [i for i in range(p.vocab_size()) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i))]
-    rows = [(p.id_to_piece(i), i, p.get_score(i)) for i in plain]
-    return spark.createDataFrame(rows, "piece string, id int, score double"), p.piece_to_id("<0x00>"), min(r[2] for r in rows) - 10, merges
-
-
-def as_words(text: Column) -> Column:
-    """The words of a text in the model's spelling; they join to the text with a space in front."""
-    spelled = F.concat(F.lit(SPACE), F.regexp_replace(text, " ", SPACE))
-    return F.when(F.length(text) > 0, F.split(spelled, BORDER)).otherwise(F.array().cast("array<string>"))
-
-
-def encode_words(words: DataFrame, model: str) -> DataFrame:
-    """``(word, ids)`` for distinct ``word`` rows."""
-    pieces, byte_zero, unknown, merges = read_pieces(words.sparkSession, model)
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    spots = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    parts = spots.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start")))).alias("n"))
-    parts = parts.select("word", "start", "n", F.substring("word", F.col("start") + 1, F.col("n")).alias("piece"))
-    # Single characters stay in the lattice without a piece, as unknown ones.
-    edges = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or n = 1")
-    as_bytes = F.transform(
-        F.sequence(F.lit(1), F.octet_length("piece")),
-        lambda i: F.conv(F.substring(F.hex(F.encode("piece", "UTF-8")), 2 * i - 1, F.lit(2)), 16, 10).cast("int") + byte_zero,
-    )
-    edge = F.struct(
-        (F.col("start") + F.col("n")).alias("end"), "start", F.coalesce("score", F.lit(unknown)).alias("score"),
-        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids"),
-    )
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    length = F.length("word")
-    if merges:
-        merged = select_once(lattice, "word", "edges", _merged("edges", length).alias("next"))
-        ends = F.filter("edges", lambda e: F.get("next", e["start"]) == e["end"])
-        return merged.select("word", F.flatten(F.transform(ends, lambda e: e["ids"])).alias("ids"))
-    paths = select_once(lattice, "word", _best_paths("edges", length).alias("best"))
-    return paths.select("word", _walk_back(F.col("best"), length).alias("ids"))
-
-
-def _merged(edges: str, length: Column) -> Column:
-    """Where the piece that starts at each position ends (null inside a piece), after all merges.
-
-    Every step joins the two neighbours whose union has the best score; equal scores go left first.
-    """
-
-    def merge(ends: Column, _: Column) -> Column:
-        pairs = F.filter(edges, lambda e: F.get(ends, F.get(ends, e["start"])) == e["end"])
-        best = F.array_max(F.transform(pairs, lambda e: F.struct(e["score"], (-e["start"]).alias("left"), e["end"].alias("end"))))
-        # A one-element transform names the winner, so it is searched once and not for every position.
-        return F.get(F.transform(F.array(best), lambda b: F.when(b.isNull(), ends).otherwise(F.transform(
-            ends, lambda end, i: F.when(i == -b["left"], b["end"]).when((i > -b["left"]) & (i < b["end"]), F.lit(None)).otherwise(end)))), F.lit(0))
-
-    return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(1), length), merge)
-
-
-def _best_paths(edges: str, length: Column) -> Column:
-    """Score, start (negative) and ids of the last piece of the best path to each position; equal scores prefer longer pieces."""
-    nothing = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("back"), F.array().cast("array<int>").alias("ids")))
-    return F.aggregate(
-        F.sequence(F.lit(1), length),
-        nothing,
-        lambda best, end: F.array_append(best, F.array_max(F.transform(
-            F.filter(edges, lambda e: e["end"] == end),
-            lambda e: F.struct((F.get(best, e["start"])["score"] + e["score"]).alias("score"), (-e["start"]).alias("back"), e["ids"].alias("ids"))))),
-    )
-
-
-def _walk_back(best: Column, length: Column) -> Column:
-    """The ids of the best path, collected from its end."""
-    return F.aggregate(
-        F.sequence(length, F.lit(1), F.lit(-1)),
-        F.struct(length.alias("at"), F.array().cast("array<array<int>>").alias("ids")),
-        lambda a, i: F.when(a["at"] == i, F.struct((-F.get(best, i)["back"]).alias("at"), F.array_append(a["ids"], F.get(best, i)["ids"]).alias("ids"))).otherwise(a),
-        lambda a: F.flatten(F.reverse(a["ids"])),
-    )
+    return PieceTable([(p.id_to_piece(i).replace(SPACE, " "), i, p.get_score(i)) for i in plain], p.piece_to_id("<0x00>"), merges)
 
 
 def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)`` per row; texts that are null or empty have no ids."""
-    dealt, _ = into_blocks(docs, id_col, text_col)
-    spelled = dealt.select("block", "doc_id", as_words(F.col("text")).alias("words"))
-    used = spelled.select("block", F.explode(F.array_distinct("words")).alias("word")).where(F.length("word") <= LATTICE_CHARS).distinct()
-    book = encode_words(used.select("word").distinct(), model)
-    needed = used.join(book, "word").select(F.col("block").alias("for_block"), "word", "ids")
-
-    def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
-        book = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
-        if long := {w.as_py() for w in texts["words"].combine_chunks().flatten() if len(w.as_py()) > LATTICE_CHARS}:
-            import sentencepiece
-
-            processor = sentencepiece.SentencePieceProcessor(model_file=model)
-            book |= {w: processor.encode(w[1:].replace(SPACE, " ")) for w in long}
-        ids = [[i for w in row.as_py() for i in book[w]] for row in texts["words"]]
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
-
-    return spelled.groupBy("block").cogroup(needed.groupBy("for_block")).applyInArrow(encode, "doc_id long, ids array<int>")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import sentencepiece
+
+        table, known = read_pieces(model), {}
+        library = sentencepiece.SentencePieceProcessor(model_file=model)
+
+        def encode_texts(texts: list[str]) -> list[bytes]:
+            words = [WORD.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+            distinct = set().union(*words)
+            if new := [w for w in distinct if w not in known]:
+                if len(known) + len(new) > CACHED_WORDS:
+                    known.clear()
+                    new = list(distinct)
+                short = [w for w in new if len(w) <= LATTICE_CHARS]
+                known.update(zip(short, table.encode(short)))
+                known.update((w, np.array(library.encode(w[1:]), "<i4").tobytes()) for w in new if len(w) > LATTICE_CHARS)
+            return [b"".join(map(known.__getitem__, w)) for w in words]
+
+        for batch in batches:
+            sizes = np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.column(1)])
+            cuts = np.flatnonzero(np.diff(sizes // TEXT_BYTES, prepend=0, append=-1))  # slices of whole texts
+            for a, b in zip([0, *cuts], cuts):
+                if a < b:
+                    part = batch.slice(a, b - a)
+                    found = encode_texts([t or "" for t in part.column(1).to_pylist()])
+                    offsets = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
+                    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
+                    yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:

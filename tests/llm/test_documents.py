@@ -2,11 +2,13 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import re
 import zlib
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -174,8 +176,27 @@ def test_sentence_pieces_match_the_library(spark):
     assert ordered((r.doc_id, r.ids, r.decoded) for r in got) == ordered((i, library.encode(t or ""), t or "") for i, t in rows)
 
 
+def test_best_path_of_unigram_pieces():
+    """Against every way to cut a word, with a small piece table made up for the test."""
+    scores = {" ": -3.0, "a": -2.0, "b": -2.5, "ab": -3.1, " a": -3.3, "ba": -4.0, "aba": -4.7, " ab": -6.0, "bb": -5.5}
+    ids = {p: 300 + i for i, p in enumerate(scores)}
+    table = pieces.PieceTable([(p, ids[p], s) for p, s in scores.items()], 3, merges=False)
+    unknown = min(scores.values()) - 10
+
+    def cuts(word):
+        yield from ([[word[:n], *rest] for n in range(1, len(word) + 1) for rest in cuts(word[n:])] if word else [[]])
+
+    tried = [" " + "".join(w) for n in range(6) for w in itertools.product("abé", repeat=n)]
+    for word, found in zip(tried, table.encode(tried)):
+        total = lambda path: sum(scores.get(p, unknown if len(p) == 1 else -math.inf) for p in path)
+        best = max(map(total, cuts(word)))
+        good = [[i for p in path for i in ([ids[p]] if p in ids else [3 + b for b in p.encode()])] for path in cuts(word) if math.isclose(total(path), best)]
+        assert np.frombuffer(found, "<i4").tolist() in good
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     results = [quality.clean_documents(empty), simhash.near_duplicates(empty), repeats.remove_repeats(empty),
                mixing.place_documents(empty, count_words(F.col("text"))), language_model.score_documents(empty), licenses.scan_licenses(empty)]
     assert [r.count() for r in results] == [0] * len(results)
+    assert pieces.encode_documents(empty, tokenizer("piece_bpe_32k.model")).count() == 0
