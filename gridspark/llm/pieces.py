@@ -20,9 +20,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 LATTICE_CHARS = 64
@@ -153,8 +153,8 @@ def read_pieces(model: str) -> PieceTable:
     return PieceTable([(p.id_to_piece(i).replace(SPACE, " "), i, p.get_score(i)) for i in plain], p.piece_to_id("<0x00>"), merges)
 
 
-def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, ids)`` per row; texts that are null or empty have no ids."""
+def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", *more: Column) -> DataFrame:
+    """``(doc_id, ids, *more)`` per row; texts that are null or empty have no ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
@@ -183,10 +183,11 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
                     found = encode_texts([t or "" for t in part.column(1).to_pylist()])
                     offsets = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
                     ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                    yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+                    yield pa.RecordBatch.from_arrays([part.column(0), ids, *part.columns[2:]], schema.names)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *more)
+    schema = StructType([rows.schema[0], StructField("ids", ArrayType(IntegerType())), *rows.schema[2:]])
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:

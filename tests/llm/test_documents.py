@@ -108,6 +108,24 @@ def test_mixing_targets_and_reruns(spark):
     assert mixing.training_order(placed).columns == df.columns
 
 
+def test_training_order_outlives_several_files(spark, scratch):
+    """Later files are the larger ones, which Spark reads first."""
+    import corpus_pipeline
+
+    tokenizer("piece_bpe_32k.model")
+    rows = [(i, f"{i} " * 40, "en", f"s{i % 3}", 1, 1, "x") for i in range(400)]
+    placed = mixing.place_documents(spark.createDataFrame(rows, DOCS), count_words(F.col("text")))
+    want = [i for _, i in sorted((p, r.doc_id) for r in placed.select("doc_id", "__mix.positions").collect() for p in r.positions)]
+    ordered_docs = mixing.training_order(placed).toPandas()
+    assert ordered_docs.doc_id.tolist() == want
+    cuts = [0, 5, 20, 60, 150, len(want)]
+    for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        ordered_docs[a:b].to_parquet(f"{scratch}/part-{n:05d}-made.parquet")
+    got = corpus_pipeline.encode(spark, spark.read.parquet(scratch), "").collect()
+    assert [r.doc_id for r in sorted(got, key=lambda r: r.position)] == want
+    assert sorted(r.position for r in got) == list(range(len(want)))
+
+
 def test_mixing_reshares_what_capped_sources_leave(spark):
     sizes = {"a": 10, "b": 1000, "c": 20, "d": 0}
     totals = spark.createDataFrame(list(sizes.items()), f"{mixing.SOURCE} string, source_size long")
