@@ -2,7 +2,11 @@
 
 Every string of ``length`` bytes is marked by the smallest hash among its inner k-byte strings, so
 equal strings carry equal marks wherever they stand.  Neighbouring strings mostly share a mark and
-travel as one segment of text.  That splits the corpus-wide suffix array into independent parts:
+travel as one segment of text.  Where a common passage begins or ends, the text around it differs from
+document to document, and one mark gathers ever more distinct segments; a phrase repeated without end
+makes segments of any length.  Strings under such crowded marks are marked one by one with a hash of
+all their bytes instead, which only equal strings share.
+The marks split the corpus-wide suffix array into independent parts:
 
 1. each block of documents reports its distinct marks, and learns which are known elsewhere too;
 2. blocks send the segments under shared marks, equal segments once per block, dealt by mark;
@@ -20,6 +24,7 @@ and that exchange serves all three passes over it.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +36,9 @@ from gridspark.llm.blocks import by_part, into_blocks, pack_sorted, unpack_sorte
 
 LENGTH, MARK = 50, 20
 CHUNK = 1 << 17
+CROWD, SAMPLE = 1 << 15, 64  # strings in distinct segments that crowd a mark, estimated from one document in SAMPLE
 NO_ID = np.iinfo(np.int64).max
+NONE = np.zeros(0, np.uint64)
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -64,6 +71,15 @@ def marks(text: np.ndarray, length: int = LENGTH, k: int = MARK) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def string_hashes(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Mixed hashes of the whole strings at ``starts``."""
+    whole = np.zeros(len(starts), np.uint64)
+    for i in range(length):
+        whole = whole * np.uint64(BASES[2]) + text[starts + i] + np.uint64(1)
+    whole = (whole ^ (whole >> np.uint64(32))) * np.uint64(BASES[1])
+    return whole ^ (whole >> np.uint64(29))
+
+
 class Block:
     """The documents of one block in ascending id order, end to end (rows without an id last)."""
 
@@ -77,8 +93,11 @@ class Block:
         self.rows = [r for _, _, r in rows]
         self.bytes = np.frombuffer(self.text, np.uint8)
 
-    def segments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Mark, first string, number of strings and document (by place in the block) of each segment."""
+    def segments(self, crowded: np.ndarray = NONE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Mark, first string, number of strings and document (by place in the block) of each segment, in text order.
+
+        Strings under the ``crowded`` marks (ascending) are segments of their own.
+        """
         mark = marks(self.bytes)
         doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.ends, prepend=0))[: len(mark)]
         inside = np.flatnonzero(np.arange(len(mark)) + LENGTH <= self.ends[doc]) if len(mark) else np.zeros(0, np.int64)
@@ -86,7 +105,33 @@ class Block:
         new = np.ones(len(inside), bool)
         new[1:] = (mark[1:] != mark[:-1]) | (doc[1:] != doc[:-1])
         first = np.flatnonzero(new)
-        return mark[first], inside[first], np.diff(first, append=len(inside)), doc[first]
+        mark, start, count, doc = mark[first], inside[first], np.diff(first, append=len(inside)), doc[first]
+        if not len(crowded):
+            return mark, start, count, doc
+        single = crowded[np.minimum(np.searchsorted(crowded, mark), len(crowded) - 1)] == mark
+        times = np.where(single, count, 1)
+        of = np.repeat(np.arange(len(mark)), times)
+        start = start[of] + np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
+        mark, count, doc, single = mark[of], np.where(single, 1, count)[of], doc[of], single[of]
+        mark[single] = string_hashes(self.bytes, start[single])
+        return mark, start, count, doc
+
+
+def crowded_marks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
+    """The marks whose distinct segments hold about ``CROWD`` strings or more, ascending."""
+
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = Block(pa.Table.from_batches([batch]))
+            mark, start, count, _ = block.segments()
+            ends = string_hashes(block.bytes, start) * np.uint64(BASES[3]) + string_hashes(block.bytes, start + count - 1)
+            distinct = np.unique(np.stack([mark, ends, count.astype(np.uint64)], 1), axis=0).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in distinct.T], ["mark", "segment", "strings"])
+
+    sample = docs.where(F.pmod(F.xxhash64(id_col, F.lit("crowd")), F.lit(SAMPLE)) == 0)
+    found = sample.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(segments, "mark long, segment long, strings long")
+    crowded = found.distinct().groupBy("mark").agg(F.sum("strings").alias("strings")).where(F.col("strings") * SAMPLE >= CROWD).select("mark")
+    return np.sort(crowded.toArrow()["mark"].to_numpy().astype(np.int64).view(np.uint64))
 
 
 def common_extension(prefix, powers, a, b, most: int) -> np.ndarray:
@@ -172,9 +217,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     an id come after all others.  In ``kept_text`` a character that lost some of its bytes goes whole.
     """
     dealt, parts = into_blocks(docs, id_col, text_col, *([F.struct(*docs.columns).alias("row")] if carry else []))
+    crowded = crowded_marks(docs, id_col, text_col)
 
     def own_marks(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        mark, _, _, doc = Block(table).segments()
+        mark, _, _, doc = Block(table).segments(crowded)
         order = np.argsort(mark, kind="stable")
         mark, doc = mark[order], doc[order]
         first = np.flatnonzero(np.append(True, mark[1:] != mark[:-1])[: len(mark)])
@@ -200,17 +246,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if not len(known) or not texts.num_rows:
             return empty
         block = Block(texts)
-        mark, start, count, doc = block.segments()
+        mark, start, count, doc = block.segments(crowded)
         mark >>= np.uint64(1)
         keep = np.flatnonzero(known[np.minimum(np.searchsorted(known, mark), len(known) - 1)] == mark)
         sent: dict[bytes, list] = {}
-        done = []
+        done: list[list[int]] = []
         for m, s, n, i in zip(mark[keep].tolist(), start[keep].tolist(), count[keep].tolist(), block.ids[doc[keep]].tolist()):
             first = sent.setdefault(block.text[s : s + n + LENGTH - 1], [i, m, n])
             if first[0] == i:
                 first.append(s)
+            elif done and done[-1][0] + done[-1][1] == s + LENGTH - 1:
+                done[-1][1] += n
             else:  # a smaller id of this block has all of it
-                done.append((s, n + LENGTH - 1))
+                done.append([s, n + LENGTH - 1])
         texts_, values = list(sent), list(sent.values())
         ids, m = np.array([v[0] for v in values], np.int64), np.array([v[1] for v in values], np.uint64)
         name, rows = texts["block"][0].as_py(), []

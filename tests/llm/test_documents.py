@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import math
 import os
+import random
 import re
 import zlib
 
@@ -73,7 +74,10 @@ def test_covering_masks_hide_every_small_difference():
     assert all(any(not m & (1 << a | 1 << b | 1 << c) for m in masks) for a in range(64) for b in range(a) for c in range(b))
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 2])
+def test_repeated_passages(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
     df, rows = documents(spark)
     first = {}
     texts = [(math.inf if i is None else i, (t or "").encode()) for i, t in rows]
@@ -91,6 +95,29 @@ def test_repeated_passages(spark):
     assert ordered(repeats.remove_repeats(df).collect()) == ordered(want)
 
 
+@pytest.mark.parametrize("shared", [True, False])
+def test_common_passage_does_not_crowd_one_mark(spark, monkeypatch, shared):
+    monkeypatch.setattr(repeats, "CROWD", 1 << 13)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    r = random.Random(1)
+    around = lambda: "".join(r.choice("abcdefgh ") for _ in range(80))
+    passage = around()
+    texts = [around() + (passage if shared else "on and on " * (i % 50 + 10)) + around() for i in range(1500)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    block = repeats.Block(df.toArrow())
+
+    def most(crowded):
+        """The largest number of strings in distinct segments under one mark."""
+        mark, start, count, _ = block.segments(crowded)
+        found = {(m, block.text[s : s + n + repeats.LENGTH - 1]): n for m, s, n in zip(mark.tolist(), start.tolist(), count.tolist())}
+        strings = collections.Counter()
+        for (m, _), n in found.items():
+            strings[m] += n
+        return max(strings.values())
+
+    assert most(repeats.NONE) >= repeats.CROWD > most(repeats.crowded_marks(df))
+
+
 def test_mixing_targets_and_reruns(spark):
     df, _ = documents(spark)
     placed = mixing.place_documents(df, count_words(F.col("text")))
