@@ -182,12 +182,30 @@ def test_license_phrases_and_templates(spark):
              "Licensed under the GNU General Public License, either version 3 of the License, or (at your option) any later version", "under the mit license under the mit license"]
     df = spark.createDataFrame([(i, t, "", "", 0, 1, "x") for i, t in enumerate(texts)], DOCS)
     got = {r.doc_id: (r.n_base, r.first_word, r.last_word, r.base_labels, r.labels, r.score) for r in licenses.scan_licenses(df).collect()}
-    assert got == {0: (1, 1, 1, "mit", "mit", 1.0), 1: (1, 3, 3, "apache-2", "apache-2", 1.0), 2: (1, 0, 0, "cc-by-nc", "cc-by-nc", 0.5), 3: (0, None, None, "", "", 0.0),
-                   4: (0, None, None, "", "", 0.0), 5: (0, None, None, "", "gpl-3", 1.0), 6: (2, 0, 4, "mit", "mit", 0.5)}
+    assert got == {0: (1, 1, 1, "mit", "mit", 0.75), 1: (1, 3, 3, "apache-2", "apache-2", 0.75), 2: (1, 0, 0, "cc-by-nc", "cc-by-nc", 0.5), 3: (0, None, None, "", "", 0.0),
+                   4: (0, None, None, "", "", 0.0), 5: (0, None, None, "", "gpl-3", 0.75), 6: (2, 0, 4, "mit", "mit", 0.5)}
     a = licenses.Automaton("one [two <2>] three")
     assert a.matches(b"x one two y z three".split()) and a.matches(b"one three".split()) and not a.matches(b"one two a b c three".split())
 
 
+def test_only_whole_licenses_are_certain(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    long = {name.removesuffix(".txt"): open(os.path.join(folder, name), encoding="utf-8").read() for name in os.listdir(folder)}
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files (the “Software”), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+        merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished
+        to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies
+        or substantial portions of the Software. THE SOFTWARE IS PROVIDED “AS IS”, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+        SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    cases = [("mit", mit, 1.0), ("mit", mit.replace("all copies", "all free copies"), 0.5), *((label, text, 1.0) for label, text in long.items())]
+    cases.append(("agpl-3", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3", 0.75))
+    df = spark.createDataFrame([(i, t) for i, (_, t, _) in enumerate(cases)], "doc_id long, text string")
+    for r in licenses.scan_licenses(df).collect():
+        assert cases[r.doc_id][0] in r.labels.split(",") and r.score == cases[r.doc_id][2]
+
+
 def test_token_codes_round_trip(spark, scratch):
     from tokenizers import Tokenizer
 
