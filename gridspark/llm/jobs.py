@@ -78,6 +78,6 @@ def token_counts(spark: SparkSession, tables_dir: str, ranks: str | None = None)
 
 
 def sentence_pieces(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document, and the text they decode to."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encode_documents(_documents(spark, tables_dir), model)
+    return pieces.decode_documents(pieces.encode_documents(_documents(spark, tables_dir), model), model)

@@ -199,7 +199,10 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches):
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, row.as_py() or [])).decode("utf-8", "replace")[1:] for row in batch.column("ids")]
+            texts = []
+            for row in batch.column("ids"):
+                ids = row.values.to_numpy().tolist() if row.is_valid else []
+                texts.append(b"".join(map(table.__getitem__, ids)).decode("utf-8", "replace")[1:])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", StringType())]))

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gridspark.llm import language_model, licenses, mixing, pieces, quality, repeats, simhash, token_codes, token_counting
+from gridspark.llm import jobs, language_model, licenses, mixing, pieces, quality, repeats, simhash, token_codes, token_counting
 from gridspark.llm.words import count_words
 from tests.llm.helpers import DOCS, components, documents, lower, words
 
@@ -239,6 +239,13 @@ def test_sentence_pieces_match_the_library(spark):
     assert ordered((r.doc_id, r.ids, r.decoded) for r in got) == ordered((i, library.encode(t or ""), t or "") for i, t in rows)
 
 
+def test_piece_job_returns_decoded_text(spark, scratch):
+    path, (df, rows) = tokenizer("piece_bpe_32k.model"), documents(spark, 20)
+    df.write.parquet(f"{scratch}/documents.parquet")
+    got = jobs.sentence_pieces(spark, scratch, path).select("doc_id", "decoded").collect()
+    assert ordered(got) == ordered((i, t or "") for i, t in rows)
+
+
 def test_best_path_of_unigram_pieces():
     """Against every way to cut a word, with a small piece table made up for the test."""
     scores = {" ": -3.0, "a": -2.0, "b": -2.5, "ab": -3.1, " a": -3.3, "ba": -4.0, "aba": -4.7, " ab": -6.0, "bb": -5.5}
