@@ -28,6 +28,9 @@ BOILERPLATE = (
     "sign up now", "skip to content", "back to top", "lorem ipsum",
 )
 SYMBOLS = r"[#*$%&|<>]"
+#: Marks that end or divide sentences: the ASCII ones, and in other scripts all punctuation but brackets, quotes, dashes,
+#: bullets and reference signs.  Hyphens and apostrophes stand inside words and tell nothing.
+SENTENCE_MARKS = r"[.!?;:,[\p{Po}&&[^\x00-\x7F§¶·•‣†‡‰‱′″‴‵‶‷※⁂＃％＆＊＠／＼＂＇]]]"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
@@ -43,7 +46,7 @@ def line_fails(line: Column) -> Column:
     # Each rule first looks for its mark, so clean prose is scanned but never counted.
     symbols = line.rlike(SYMBOLS) & (count(SYMBOLS) * 5 > words * 2)
     shouts = line.rlike("!!") & (count("!!") * 5 > words * 2)
-    unpunctuated = ~line.rlike(r"[.!?;:,…。！？।؟]") & (words >= 30)
+    unpunctuated = ~line.rlike(SENTENCE_MARKS) & (words >= 30)
     menu = line.rlike(r"[|»•]") & (count(r"[|»•]") * 5 >= words)
     notice = (F.length(line) <= 100) & line.rlike("(?i)" + "|".join(BOILERPLATE))
     return symbols | shouts | unpunctuated | menu | notice

@@ -48,6 +48,14 @@ def test_quality_measures_and_verdicts(spark):
     assert set(kept) == {0, 1} and kept[0].text == kept[1].text == long and kept[1].n_chars == len(long)
 
 
+def test_long_lines_need_a_sentence_mark_of_any_script(spark):
+    marks = ".,…。！？।؟۔،։።፣။។"
+    lines = [("word " * 35 + m, False) for m in marks] + [("well-known word's " * 20 + m, True) for m in ("", "•", "§", "-", "(x)", "»")]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(lines)], "i long, line string")
+    got = {r.i: r.fails for r in df.select("i", quality.line_fails(F.col("line")).alias("fails")).collect()}
+    assert got == {i: fails for i, (_, fails) in enumerate(lines)}
+
+
 def test_simhash_groups(spark):
     df, rows = documents(spark)
 
