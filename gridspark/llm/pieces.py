@@ -9,12 +9,13 @@ scores are merge ranks.  Characters without a piece of their own become byte pie
 
 Every step works on whole arrays of words inside the task that holds their texts.  Nothing is
 shuffled, and the piece table has a fixed size, set by the model file.  Words of more than
-``LATTICE_CHARS`` characters (addresses, data without spaces) would need long folds and are encoded by
-the model's own library.
+``LATTICE_CHARS`` characters (scripts without spaces, addresses, data) are first cut wherever no piece
+lies across, which changes no path; parts that stay long are folded one at a time.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 SPACE = "▁"
 LATTICE_CHARS = 64
 LATTICE_WORDS = 4096
+CUT_CHARS = 1 << 16
 CACHED_WORDS = 300_000
 TEXT_BYTES = 4 << 20
 BPE = 2
@@ -99,6 +101,27 @@ class PieceTable:
             pairs[word, before] = rank(word, before, end)
             pairs[word, left] = rank(word, left, ends[word, end])  # after the line above, which names this piece if none is before it
 
+    def merged_alone(self, lattice: np.ndarray, length: int) -> np.ndarray:
+        """``merged`` for one long word: waiting pairs stand in a heap, so time grows little faster than the word."""
+        ranks = np.where(lattice >= 0, self.ranks[lattice], NEVER)
+        ends, starts = list(range(1, len(lattice) + 1)), list(range(-1, len(lattice)))  # starts: of the piece that ends at each position
+
+        def pair(left, end):
+            return (ranks.item(left, end - left), left, ends[left], end) if end - left <= self.longest else (NEVER,)
+
+        waiting = [p for i in range(length - 1) if (p := pair(i, i + 2))[0] < NEVER]
+        heapq.heapify(waiting)
+        while waiting:
+            _, left, middle, end = heapq.heappop(waiting)
+            if ends[left] != middle or ends[middle] != end:
+                continue  # one of the two has been merged with another since
+            ends[left], ends[middle], starts[end] = end, 0, left
+            if left and (p := pair(starts[left], end))[0] < NEVER:
+                heapq.heappush(waiting, p)
+            if end < length and (p := pair(left, ends[end]))[0] < NEVER:
+                heapq.heappush(waiting, p)
+        return np.array(ends)
+
     def best_path(self, lattice: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Where the piece that starts at each position of the best-scoring path ends (0 elsewhere); of equals, the longer last piece."""
         words, width = lattice.shape[0], lattice.shape[1] - 1
@@ -121,12 +144,15 @@ class PieceTable:
         """The ids of each word as little-endian 32-bit integers."""
         out: list[bytes] = [b""] * len(words)
         by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
-        for a in range(0, len(words), LATTICE_WORDS):
-            own = by_length[a : a + LATTICE_WORDS]
+        short = sum(len(w) <= LATTICE_CHARS for w in words)
+        for own in [*(by_length[a : min(a + LATTICE_WORDS, short)] for a in range(0, short, LATTICE_WORDS)), *([i] for i in by_length[short:])]:
             lengths = np.array([len(words[i]) for i in own])
             chars = np.array([words[i] for i in own], f"<U{lengths[-1]}").view(np.uint32).reshape(len(own), -1)
             lattice = self.lattice(chars, lengths)
-            ends = (self.merged if self.merges else self.best_path)(lattice, lengths)
+            if self.merges and lengths[-1] > LATTICE_CHARS:
+                ends = self.merged_alone(lattice[0], int(lengths[0]))[None]
+            else:
+                ends = (self.merged if self.merges else self.best_path)(lattice, lengths)
             word, start = np.nonzero((ends > 0) & (np.arange(ends.shape[1]) < lengths[:, None]))
             row = lattice[word, start, ends[word, start] - start]
             lone = [chr(c).encode("utf-8", "surrogatepass") for c in chars[word[row < 0], start[row < 0]]]
@@ -140,6 +166,24 @@ class PieceTable:
                 out[i] = data[begin:end]
         return out
 
+    def parts(self, word: str) -> list[str]:
+        """A long word cut at every place that no piece lies across."""
+        crossed = np.zeros(len(word) + 1, np.int64)
+        for a in range(0, len(word), CUT_CHARS):
+            chars = np.array([word[a : a + CUT_CHARS + self.longest]]).view(np.uint32).reshape(1, -1)
+            _, start, n = np.nonzero(self.lattice(chars, np.array([chars.shape[1]])) >= 0)
+            np.add.at(crossed, a + start + 1, 1)
+            np.add.at(crossed, a + start + n, -1)
+        cuts = [0, *(np.flatnonzero(np.cumsum(crossed)[1:-1] == 0) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def encode_long(self, words: list[str]) -> list[bytes]:
+        """``encode`` for words of any length."""
+        cut = [self.parts(w) for w in words]
+        distinct = list(set().union(*cut))
+        known = dict(zip(distinct, self.encode(distinct)))
+        return [b"".join(map(known.__getitem__, parts)) for parts in cut]
+
 
 def read_pieces(model: str) -> PieceTable:
     """All pieces of a model file that can stand in a text."""
@@ -157,10 +201,7 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     """``(doc_id, ids, *more)`` per row; texts that are null or empty have no ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import sentencepiece
-
         table, known = read_pieces(model), {}
-        library = sentencepiece.SentencePieceProcessor(model_file=model)
 
         def encode_texts(texts: list[str]) -> list[bytes]:
             words = [WORD.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
@@ -171,7 +212,8 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
                     new = list(distinct)
                 short = [w for w in new if len(w) <= LATTICE_CHARS]
                 known.update(zip(short, table.encode(short)))
-                known.update((w, np.array(library.encode(w[1:]), "<i4").tobytes()) for w in new if len(w) > LATTICE_CHARS)
+                long = [w for w in new if len(w) > LATTICE_CHARS]
+                known.update(zip(long, table.encode_long(long)))
             return [b"".join(map(known.__getitem__, w)) for w in words]
 
         for batch in batches:

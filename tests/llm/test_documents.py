@@ -247,6 +247,18 @@ def test_sentence_pieces_match_the_library(spark):
     assert ordered((r.doc_id, r.ids, r.decoded) for r in got) == ordered((i, library.encode(t or ""), t or "") for i, t in rows)
 
 
+def test_long_words_match_the_library():
+    """Text without spaces, made up for the test."""
+    import sentencepiece
+
+    path, r = tokenizer("piece_bpe_32k.model"), random.Random(3)
+    library, table = sentencepiece.SentencePieceProcessor(model_file=path), pieces.read_pieces(path)
+    alphabets = ["ACGT", "abcdefghijklmnopqrstuvwxyz", "的一是不了人我在有他这为之大来以个中上们", "のをにはがでとアイウエオ。、", "=", "a", "theandingion/.-_%20", "กขคงจฉชซ"]
+    words = [" " + "".join(r.choice(a) for _ in range(n)) for a in alphabets for n in (65, 300, 5000)] + [" " + "ACGT" * 20000, "   " + "x" * 90]
+    for word, found in zip(words, table.encode_long(words)):
+        assert np.frombuffer(found, "<i4").tolist() == library.encode(word[1:])
+
+
 def test_piece_job_returns_decoded_text(spark, scratch):
     path, (df, rows) = tokenizer("piece_bpe_32k.model"), documents(spark, 20)
     df.write.parquet(f"{scratch}/documents.parquet")
