@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.llm import (
-    language_model, licenses, mixing, pieces, quality, repeats, simhash, token_codes, token_counting, vectors,
+    language_model, licenses, mixing, phrases, pieces, quality, quality_classifier, repeats, simhash, token_codes, token_counting,
+    vectors,
 )
 from gridspark.llm.staging import staged
 from gridspark.llm.words import count_words
@@ -81,3 +82,17 @@ def sentence_pieces(spark: SparkSession, tables_dir: str, model: str | None = No
     """Piece ids of every document, and the text they decode to."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.decode_documents(pieces.encode_documents(_documents(spark, tables_dir), model), model)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from labelled documents outside the held-out third."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = quality_classifier.fit(docs, labels.where(~held_out), "quality")
+    return quality_classifier.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(_documents(spark, tables_dir))
