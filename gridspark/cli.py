@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from gridspark.plans import curation, market_jobs, reports
+from gridspark.plans import curation, loading, market_jobs, reports
 from gridspark.streaming import jobs as streaming_jobs
 
-MODULES = (reports, market_jobs, curation, streaming_jobs)
+MODULES = (reports, market_jobs, curation, loading, streaming_jobs)
 
 
 def available_jobs() -> dict:

@@ -1,15 +1,15 @@
-"""Curation: raw tables into typed, deduplicated tables in market time, written as Parquet.
+"""Curation: raw tables into typed, deduplicated tables in market time, published as Parquet.
 
 Every curation checks its required columns while the plan is built, before a row is read.
-Writes use dynamic partition overwrite: a run replaces exactly the partitions (market and
-local month) present in its input and leaves the others alone, so a rerun, or a restart
-after a stop, yields the same table with no extra rows.  The commit protocol publishes a
-job's files only when the job succeeds.
+Tables change as a whole (see ``gridspark.sources.published``), so a stopped run leaves the old
+table, a rerun gives the same one, and results returned earlier stay readable.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +18,14 @@ from gridspark.functions.time import market_time, strip_offset
 from gridspark.functions.values import nan_to_null
 from gridspark.operators import assets
 from gridspark.operators.prices import market_code
-from gridspark.session import ensure_checkpoint_dir, output_dir
+from gridspark.session import output_dir
+from gridspark.sources.published import publish, read_published, upsert
 from gridspark.sources.tables import FUEL_COLUMNS, read_table, require_columns
 
 PRICE_COLUMNS = ("node", "market", "ts_utc", "timestamp", "opr_dt", "lmp", "energy_price", "congestion_price",
                  "loss_price")
 
 
-def write_table(df: DataFrame, path: str, partition_by=()) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions it holds."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        df = df.sortWithinPartitions(*partition_by)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def curated_location(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Stable location of a curated table built from ``tables_dir``, under the shared folder."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -151,165 +143,134 @@ def curate_resource_nodes(nodes: DataFrame) -> DataFrame:
     return assets.resource_nodes(nodes)
 
 
+# ---------------------------------------------------------------- datasets
+
+
+class Dataset(NamedTuple):
+    """How one curated dataset comes from its raw table, and whether the order of the raw rows matters."""
+
+    raw: str
+    curate: Callable[[DataFrame], DataFrame]
+    columns: tuple[str, ...]
+    partition_by: tuple[str, ...] = ("month",)
+    ordered: bool = False
+
+
+_VOLUME_COLUMNS = ("ts_utc", "timestamp", "market", "period_length", "volume_mw")
+
+DATASETS = {
+    "energy_prices": Dataset("lmp", curate_energy_prices, PRICE_COLUMNS, ("market", "month")),
+    "as_prices": Dataset(
+        "anc_prices", curate_as_prices,
+        ("anc_region", "market", "ts_utc", "timestamp", "reg_up", "reg_down", "spin", "non_spin"), ("market", "month")),
+    "contracted_volumes": Dataset("market_volume", lambda df: curate_volumes(df, True), _VOLUME_COLUMNS),
+    "index_volume": Dataset("market_volume", lambda df: curate_volumes(df, False), _VOLUME_COLUMNS),
+    "index_price": Dataset("market_price", curate_index_price, ("ts_utc", "timestamp", "market", "price", "price_unit")),
+    "index_revenue": Dataset("market_revenue", curate_index_revenue, ("ts_utc", "timestamp", "market", "revenue")),
+    "index_capacity": Dataset("fleet_capacity", curate_index_capacity, ("date", "mw_capacity", "mwh_capacity"), ()),
+    "load": Dataset("system_load", curate_load, ("ts_utc", "timestamp", "load")),
+    "fuel_mix": Dataset("fuel_mix", curate_fuel_mix, ("ts_utc", "timestamp", *FUEL_COLUMNS)),
+    "renewables": Dataset("renewables", curate_renewables, ("ts_utc", "timestamp", "trading_hub", "renewable_type", "mw")),
+    "generator_capabilities": Dataset(
+        "gen_capabilities", curate_generator_capabilities,
+        ("resource_id", "resource_name", "energy_source", "net_dependable_capacity", "pmax", "cod", "valid_from", "valid_to", "zone"), ()),
+    "resource_nodes": Dataset("resource_nodes", curate_resource_nodes, ("RESOURCE_ID", "NODE_ID"), ()),
+    "battery_master_list": Dataset("master_list", assets.battery_master_list, ("*",), (), True),
+}
+
+
 # ---------------------------------------------------------------- jobs
 
 
-def _ingest(spark, tables_dir, raw, name, transform, columns, partition_by=("month",)):
-    df = transform(read_table(spark, tables_dir, raw))
-    path = curated_location(spark, tables_dir, name)
-    write_table(df, path, partition_by)
-    return spark.read.parquet(path).select(*columns)
+def _ingest(spark, tables_dir, name):
+    """Curate a dataset from its raw table and publish it anew."""
+    made = DATASETS[name]
+    table = publish(made.curate(read_table(spark, tables_dir, made.raw)), curated_location(spark, tables_dir, name), made.partition_by)
+    return table.select(*made.columns)
 
 
 def ingest_energy_prices(spark, tables_dir):
     """Curated nodal prices, partitioned by market and local month."""
-    return _ingest(spark, tables_dir, "lmp", "energy_prices", curate_energy_prices, PRICE_COLUMNS,
-                   ("market", "month"))
+    return _ingest(spark, tables_dir, "energy_prices")
 
 
 def ingest_as_prices(spark, tables_dir):
     """Curated ancillary service prices, partitioned by market and local month."""
-    cols = ("anc_region", "market", "ts_utc", "timestamp", "reg_up", "reg_down", "spin", "non_spin")
-    return _ingest(spark, tables_dir, "anc_prices", "as_prices", curate_as_prices, cols, ("market", "month"))
+    return _ingest(spark, tables_dir, "as_prices")
 
 
 def ingest_contracted_volumes(spark, tables_dir):
     """Curated contracted volumes without the two mislabelled non-spinning labels."""
-    cols = ("ts_utc", "timestamp", "market", "period_length", "volume_mw")
-    return _ingest(spark, tables_dir, "market_volume", "contracted_volumes",
-                   lambda d: curate_volumes(d, True), cols)
+    return _ingest(spark, tables_dir, "contracted_volumes")
 
 
 def ingest_index_volume(spark, tables_dir):
     """Curated index volumes, every label kept."""
-    cols = ("ts_utc", "timestamp", "market", "period_length", "volume_mw")
-    return _ingest(spark, tables_dir, "market_volume", "index_volume", lambda d: curate_volumes(d, False), cols)
+    return _ingest(spark, tables_dir, "index_volume")
 
 
 def ingest_index_price(spark, tables_dir):
     """Curated clearing prices per label in market time, price unit kept."""
-    cols = ("ts_utc", "timestamp", "market", "price", "price_unit")
-    return _ingest(spark, tables_dir, "market_price", "index_price", curate_index_price, cols)
+    return _ingest(spark, tables_dir, "index_price")
 
 
 def ingest_index_revenue(spark, tables_dir):
     """Curated 5-minute fleet revenue per label in market time, one row per instant and label."""
-    cols = ("ts_utc", "timestamp", "market", "revenue")
-    return _ingest(spark, tables_dir, "market_revenue", "index_revenue", curate_index_revenue, cols)
+    return _ingest(spark, tables_dir, "index_revenue")
 
 
 def ingest_index_capacity(spark, tables_dir):
     """Curated daily fleet capacity, nothing filled."""
-    cols = ("date", "mw_capacity", "mwh_capacity")
-    return _ingest(spark, tables_dir, "fleet_capacity", "index_capacity", curate_index_capacity, cols, ())
+    return _ingest(spark, tables_dir, "index_capacity")
 
 
 def ingest_load(spark, tables_dir):
     """Curated 5-minute system load on the local wall clock written in the data."""
-    return _ingest(spark, tables_dir, "system_load", "load", curate_load, ("ts_utc", "timestamp", "load"))
+    return _ingest(spark, tables_dir, "load")
 
 
 def ingest_fuel_mix(spark, tables_dir):
     """Curated 5-minute generation by fuel on the local wall clock written in the data."""
-    cols = ("ts_utc", "timestamp", *FUEL_COLUMNS)
-    return _ingest(spark, tables_dir, "fuel_mix", "fuel_mix", curate_fuel_mix, cols)
+    return _ingest(spark, tables_dir, "fuel_mix")
 
 
 def ingest_renewables(spark, tables_dir):
     """Curated hourly wind and solar output per trading hub in market time."""
-    cols = ("ts_utc", "timestamp", "trading_hub", "renewable_type", "mw")
-    return _ingest(spark, tables_dir, "renewables", "renewables", curate_renewables, cols)
+    return _ingest(spark, tables_dir, "renewables")
 
 
 def ingest_generator_capabilities(spark, tables_dir):
     """Curated capability versions, exact repeats once, instants kept."""
-    cols = ("resource_id", "resource_name", "energy_source", "net_dependable_capacity", "pmax", "cod",
-            "valid_from", "valid_to", "zone")
-    return _ingest(spark, tables_dir, "gen_capabilities", "generator_capabilities",
-                   curate_generator_capabilities, cols, ())
+    return _ingest(spark, tables_dir, "generator_capabilities")
 
 
 def ingest_resource_nodes(spark, tables_dir):
     """Curated resource-to-node pairs, repeats once."""
-    return _ingest(spark, tables_dir, "resource_nodes", "resource_nodes", curate_resource_nodes,
-                   ("RESOURCE_ID", "NODE_ID"), ())
+    return _ingest(spark, tables_dir, "resource_nodes")
 
 
 def battery_master_list(spark, tables_dir):
     """The curated battery list: one row per single battery resource, latest operation date first."""
-    df = assets.battery_master_list(read_table(spark, tables_dir, "master_list"))
-    path = curated_location(spark, tables_dir, "battery_master_list")
-    write_table(df, path)
-    return spark.read.parquet(path).orderBy(F.desc_nulls_last("COD"))
+    return _ingest(spark, tables_dir, "battery_master_list").orderBy(F.desc_nulls_last("COD"))
 
 
 # ---------------------------------------------------------------- merge
 
 
-def _read_if_present(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a missing table is an empty one
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def upsert(spark: SparkSession, table_path: str, rows: DataFrame, keys, partition_by) -> None:
-    """Insert or replace ``rows`` in a partitioned Parquet table by ``keys``.
-
-    Only the partitions holding incoming rows are rewritten: their current rows are read with
-    partition pruning, rows whose key arrives again are dropped with an anti join, and the
-    result is cut from its lineage with ``checkpoint()`` in the shared folder before those
-    partitions are overwritten.  Applying the same rows again changes nothing.
-    """
-    ensure_checkpoint_dir(spark)
-    keys, partition_by = list(keys), list(partition_by)
-    rows = rows.checkpoint(eager=True)
-    current = _read_if_present(spark, table_path)
-    if current is None:
-        merged = rows
-    else:
-        touched = rows.select(*partition_by).distinct()
-        current = current.select(*rows.columns).join(touched, partition_by, "left_semi")
-        kept = current.join(rows.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(rows).checkpoint(eager=True)
-    write_table(merged, table_path, partition_by)
-
-
 def merge_prices(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
     """Upsert a batch of raw prices into a curated price table by (node, market, ts_utc).
 
-    A key already present takes the batch's row; only the (market, month) partitions the
-    batch touches are rewritten.  Merging the same batch again changes nothing.
+    A key already present takes the batch's row; only the months and markets the batch touches are
+    read and written again.  Merging the same batch again changes nothing.
     """
     incoming = curate_energy_prices(batch).select(*PRICE_COLUMNS, "month")
-    upsert(spark, table_path, incoming, ["node", "market", "ts_utc"], ["market", "month"])
-    return spark.read.parquet(table_path).select(*PRICE_COLUMNS)
+    return upsert(incoming, table_path, ["node", "market", "ts_utc"], ["market", "month"]).select(*PRICE_COLUMNS)
 
 
 def build_prices(spark: SparkSession, table_path: str, raw: DataFrame) -> DataFrame:
     """Create or rebuild a curated price table from raw prices."""
-    write_table(curate_energy_prices(raw).select(*PRICE_COLUMNS, "month"), table_path, ("market", "month"))
-    return spark.read.parquet(table_path).select(*PRICE_COLUMNS)
-
-
-# Curation job of each curated dataset, by name.
-INGEST_JOBS = {
-    "energy_prices": ingest_energy_prices,
-    "as_prices": ingest_as_prices,
-    "contracted_volumes": ingest_contracted_volumes,
-    "index_volume": ingest_index_volume,
-    "index_price": ingest_index_price,
-    "index_revenue": ingest_index_revenue,
-    "index_capacity": ingest_index_capacity,
-    "load": ingest_load,
-    "fuel_mix": ingest_fuel_mix,
-    "renewables": ingest_renewables,
-    "generator_capabilities": ingest_generator_capabilities,
-    "resource_nodes": ingest_resource_nodes,
-    "battery_master_list": battery_master_list,
-}
+    rows = curate_energy_prices(raw).select(*PRICE_COLUMNS, "month")
+    return publish(rows, table_path, ("market", "month")).select(*PRICE_COLUMNS)
 
 
 def curated(spark: SparkSession, tables_dir: str, name: str, refresh: bool = False) -> DataFrame:
@@ -317,10 +278,7 @@ def curated(spark: SparkSession, tables_dir: str, name: str, refresh: bool = Fal
 
     Reading never narrows the table; callers apply their own ranges to the result.
     """
-    if name not in INGEST_JOBS:
-        raise ValueError(f"unknown dataset {name!r}; one of {sorted(INGEST_JOBS)}")
-    if not refresh:
-        existing = _read_if_present(spark, curated_location(spark, tables_dir, name))
-        if existing is not None:
-            return existing.drop("month")
-    return INGEST_JOBS[name](spark, tables_dir)
+    if name not in DATASETS:
+        raise ValueError(f"unknown dataset {name!r}; one of {sorted(DATASETS)}")
+    existing = None if refresh else read_published(spark, curated_location(spark, tables_dir, name))
+    return _ingest(spark, tables_dir, name) if existing is None else existing.select(*DATASETS[name].columns)

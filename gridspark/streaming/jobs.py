@@ -8,9 +8,9 @@ seen, so their state grows with the table; it is kept in the state store under t
 partitioned by key.  Their ``max_delay`` option bounds it with a watermark instead, when
 ignoring rows later than that is acceptable.
 
-Results go to Parquet tables.  Aggregates are upserted by key from ``foreachBatch`` into tables
-partitioned by local day, so a late row rewrites only its day; a replayed batch after a restart
-rewrites the same rows, so nothing is counted twice.  Append sinks use Spark's file sink, whose
+Results go to Parquet tables.  Aggregates are upserted by key from ``foreachBatch`` into published
+tables partitioned by local day, so a late row rewrites only its day, a stop leaves the table before
+or after the batch, and a batch replayed after a restart rewrites the same rows.  Append sinks use Spark's file sink, whose
 log makes each batch's files visible exactly once.
 """
 
@@ -26,7 +26,7 @@ from gridspark.functions import arrays as A
 from gridspark.functions.time import strip_offset
 from gridspark.functions.values import nan_to_null
 from gridspark.operators.prices import price_rows
-from gridspark.plans.curation import upsert
+from gridspark.sources.published import read_published, upsert
 from gridspark.sources.tables import schema_of
 
 
@@ -80,7 +80,7 @@ def run_rt_daily_spreads(spark: SparkSession, source: str, table: str, checkpoin
     sets = daily_interval_sets(stream_table(spark, source, schema_of("lmp"), max_files_per_trigger), "rt")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, spreads_from_sets(batch), ["node", "day"], ["day"])
+        upsert(spreads_from_sets(batch), table, ["node", "day"], ["day"])
 
     writer = sets.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, trigger)
@@ -92,7 +92,7 @@ def run_negative_price_counts(spark: SparkSession, source: str, table: str, chec
     sets = daily_interval_sets(stream_table(spark, source, schema_of("lmp"), max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, negative_counts_from_sets(batch), ["node", "market", "day"], ["day"])
+        upsert(negative_counts_from_sets(batch), table, ["node", "market", "day"], ["day"])
 
     writer = sets.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, trigger)
@@ -176,14 +176,14 @@ def stream_rt_daily_spreads(spark, tables_dir):
     """Daily real-time TB4 spreads per node, maintained by a stream over the price feed."""
     table, ckpt = _locations(spark, tables_dir, "rt_daily_spreads")
     run_rt_daily_spreads(spark, os.path.join(tables_dir, "lmp.parquet"), table, ckpt)
-    return spark.read.parquet(table).select("node", "day", "n_rows", "spread")
+    return read_published(spark, table).select("node", "day", "n_rows", "spread")
 
 
 def stream_negative_price_counts(spark, tables_dir):
     """Distinct and negatively priced intervals per node, market and local day, maintained by a stream."""
     table, ckpt = _locations(spark, tables_dir, "negative_price_counts")
     run_negative_price_counts(spark, os.path.join(tables_dir, "lmp.parquet"), table, ckpt)
-    return spark.read.parquet(table).select("node", "market", "day", "n_rows", "n_negative")
+    return read_published(spark, table).select("node", "market", "day", "n_rows", "n_negative")
 
 
 def stream_price_dedup(spark, tables_dir):

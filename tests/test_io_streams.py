@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridspark.operators import prices
 from gridspark.plans import curation
 from gridspark.sources import files
+from gridspark.sources.published import read_published
 from gridspark.sources.tables import RAW_SCHEMAS, MissingColumnsError, read_table, require_columns
 from gridspark.streaming import jobs
 
@@ -91,14 +92,14 @@ def test_streamed_spreads_equal_batch(spark, sf_dir, scratch):
     raw.repartition(6).write.parquet(src)
     table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
     jobs.run_rt_daily_spreads(spark, src, table, ckpt, max_files_per_trigger=2)
-    streamed = spark.read.parquet(table).select("node", "day", "n_rows", "spread")
+    streamed = read_published(spark, table).select("node", "day", "n_rows", "spread")
     batch = prices.daily_price_stats(prices.price_rows(raw, "rt"), by=("node",), n=48, fill=False).select(
         "node", "day", "n_rows", "spread"
     )
     assert _multiset(streamed) == _multiset(batch)
     # A restart from the checkpoint with nothing new changes nothing.
     jobs.run_rt_daily_spreads(spark, src, table, ckpt, max_files_per_trigger=2)
-    assert _multiset(spark.read.parquet(table).select("node", "day", "n_rows", "spread")) == _multiset(batch)
+    assert _multiset(read_published(spark, table).select("node", "day", "n_rows", "spread")) == _multiset(batch)
 
 
 def test_streamed_dedup_writes_each_interval_once(spark, small_dir, scratch):
@@ -131,11 +132,11 @@ def test_streamed_negative_counts_survive_restart(spark, small_dir, scratch):
     raw.repartition(4).write.parquet(src)
     table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
     jobs.run_negative_price_counts(spark, src, table, ckpt, max_files_per_trigger=1)
-    first = _multiset(spark.read.parquet(table).select("node", "market", "day", "n_rows", "n_negative"))
+    first = _multiset(read_published(spark, table).select("node", "market", "day", "n_rows", "n_negative"))
     # More copies arrive later: counts must not change.
     raw.write.mode("append").parquet(src)
     jobs.run_negative_price_counts(spark, src, table, ckpt, max_files_per_trigger=1)
-    again = _multiset(spark.read.parquet(table).select("node", "market", "day", "n_rows", "n_negative"))
+    again = _multiset(read_published(spark, table).select("node", "market", "day", "n_rows", "n_negative"))
     assert first == again
     rows = prices.price_rows(raw)
     distinct = rows.select("node", "market", "ts_utc").distinct().count()
@@ -177,7 +178,7 @@ def test_stream_keeps_running_with_a_processing_time_trigger(spark, small_dir, s
     try:
         assert query.isActive
         query.processAllAvailable()
-        assert spark.read.parquet(table).count() > 0
+        assert read_published(spark, table).count() > 0
     finally:
         query.stop()
 
