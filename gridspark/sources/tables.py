@@ -81,7 +81,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, required=()) -> DataFrame:
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """A table with every column that any of its files has."""
+    df = spark.read.option("mergeSchema", True).parquet(table_path(tables_dir, name))
     return require_columns(df, required, name)
 
 

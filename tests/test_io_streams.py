@@ -205,3 +205,55 @@ def test_csv_problems_are_reported(spark, scratch):
         files.scan_csv_folder(spark, scratch, "a int, b string").collect()
     with pytest.raises(ValueError, match="no header line"):
         files.scan_csv_folder(spark, scratch, "x int")
+    _write(scratch, "bad.csv", "a,b\n1,one,more\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        files.scan_csv_folder(spark, scratch, "a int, b string").select("a").collect()
+
+
+def _zip(folder, name, members):
+    with zipfile.ZipFile(os.path.join(folder, name), "w", zipfile.ZIP_DEFLATED) as zf:
+        for member, text in members.items():
+            zf.writestr(member, text)
+
+
+def test_large_archive_members_arrive_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_ROWS", 7)
+    lines = "".join(f'{i},"x, {i}"\n' for i in range(100))
+    _zip(scratch, "a.zip", {"one.csv": "a,b\n" + lines, "two.csv": "b,a\nlast,100\n", "note.xml": "<x/>"})
+    got = files.scan_zip_archives(spark, scratch, "a int, b string")
+    assert sorted(map(tuple, got.collect())) == [(i, f"x, {i}") for i in range(100)] + [(100, "last")]
+
+
+def test_archive_problems_are_reported(spark, scratch):
+    # Made-up broken archives.
+    _zip(scratch, "a.zip", {"one.csv": "a,b\nabc,x\n"})
+    with pytest.raises(Exception, match="not a int: abc"):
+        files.scan_zip_archives(spark, scratch, "a int, b string").collect()
+    assert files.scan_zip_archives(spark, scratch, "a int, b string", bad_values="null").collect() == [(None, "x")]
+    _zip(scratch, "a.zip", {"one.csv": "a,b\n1,x,y\n"})
+    with pytest.raises(Exception, match="3 fields instead of 2"):
+        files.scan_zip_archives(spark, scratch, "a int, b string").collect()
+
+
+def test_stacked_files_keep_every_row_and_column(spark, scratch):
+    spark.sql("SELECT 1 a, 'p' b").write.parquet(os.path.join(scratch, "p1"))
+    spark.sql("SELECT 2 a, 2.5D own").write.parquet(os.path.join(scratch, "p2"))
+    _write(scratch, "c1.csv", "b,a\nq,3\nq,3\n")
+    _write(scratch, "c2.csv", "feed,a\n\"five, minute\",4\n")
+    _zip(scratch, "z.zip", {"m.csv": "a,when\n5,2024-11-03T01:30:00-07:00\n", "n.csv": "late\nx\n"})
+    for name in ("p1", "p2"):
+        for part in os.listdir(os.path.join(scratch, name)):
+            if part.endswith(".parquet"):
+                os.rename(os.path.join(scratch, name, part), os.path.join(scratch, f"{name}.parquet"))
+    got = files.stack_files(spark, os.path.join(scratch, "*.*"), "when timestamp, a int, b string")
+    assert dict(got.dtypes) == {"when": "timestamp", "a": "int", "b": "string", "own": "double", "feed": "string", "late": "string"}
+    rows = got.select("a", "b", "own", "feed", F.unix_seconds("when"), "late").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        (1, "p", None, None, None, None), (2, None, 2.5, None, None, None), (3, "q", None, None, None, None), (3, "q", None, None, None, None),
+        (4, None, None, "five, minute", None, None), (5, None, None, None, 1730622600, None), (None, None, None, None, None, "x")], key=str)
+
+
+def test_tables_keep_columns_of_all_files(spark, scratch):
+    spark.sql("SELECT 1 a").write.parquet(os.path.join(scratch, "t.parquet"))
+    spark.sql("SELECT 2 a, 'x' b").write.mode("append").parquet(os.path.join(scratch, "t.parquet"))
+    assert sorted(map(tuple, read_table(spark, scratch, "t").select("a", "b").collect())) == [(1, None), (2, "x")]
