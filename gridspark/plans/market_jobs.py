@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.operators import assets, grid, prices, revenue
+from gridspark.operators import arbitrage, assets, comparisons, coverage, grid, prices, revenue
 from gridspark.sources import ranges
-from gridspark.sources.tables import read_table
+from gridspark.sources.tables import read_table, union_by_name
 
 SPAN_START = "2024-01-01"
 SPAN_END = "2025-07-01"
@@ -386,3 +386,43 @@ def node_basis_to_hub(spark, tables_dir, hub="HUB_MERIDIAN-APND", market="da"):
 def revenue_mix_monthly(spark, tables_dir):
     """Fleet revenue per local month and service group, with the share earned from ancillary services."""
     return revenue.revenue_mix_monthly(_t(spark, tables_dir, "market_revenue"))
+
+
+# ---------------------------------------------------------------- checks and comparisons
+
+
+def battery_arbitrage_capture(spark, tables_dir):
+    """The most each battery could have earned per day at its nodes, with its own power and energy."""
+    return arbitrage.battery_arbitrage_capture(*(_t(spark, tables_dir, t) for t in ("lmp", "master_list", "resource_nodes", "storage_ratings")))
+
+
+def series_gap_report(spark, tables_dir):
+    """Every stretch of time that the price, load and generation series lack."""
+    return coverage.series_gaps(union_by_name(coverage.intervals(_t(spark, tables_dir, t), t) for t in coverage.SERIES))
+
+
+def index_revenue_reconciliation(spark, tables_dir):
+    """The index's reported revenue beside clearing price times volume, per label and day."""
+    return comparisons.index_revenue_reconciliation(*(_t(spark, tables_dir, t) for t in ("market_revenue", "market_price", "market_volume")))
+
+
+def node_price_correlation(spark, tables_dir, market="da", hub=comparisons.HUB):
+    """Monthly correlation of each battery node's daily spread with the trading hub's."""
+    return comparisons.node_price_correlation(*(_t(spark, tables_dir, t) for t in ("lmp", "master_list", "resource_nodes")), market, hub)
+
+
+def zone_price_separation(spark, tables_dir, market="da"):
+    """Monthly price differences between each two zones."""
+    return comparisons.zone_price_separation(_t(spark, tables_dir, "lmp"), _t(spark, tables_dir, "node_zones"), market)
+
+
+def battery_register_reconciliation(spark, tables_dir):
+    """Batteries that the two registers and the node map disagree on."""
+    return comparisons.battery_register_reconciliation(
+        *(_t(spark, tables_dir, t) for t in ("master_list", "gen_capabilities", "resource_nodes", "lmp")))
+
+
+def fleet_capture_rate(spark, tables_dir):
+    """Monthly share of the spread at battery nodes that the fleet turned into energy revenue."""
+    return comparisons.fleet_capture_rate(
+        *(_t(spark, tables_dir, t) for t in ("lmp", "market_revenue", "fleet_capacity", "master_list", "resource_nodes")))

@@ -50,6 +50,8 @@ RAW_SCHEMAS: dict[str, str] = {
         "UDC string, NET_DEPENDABLE_CAPACITY double, NAMEPLATE_CAPACITY double"
     ),
     "resource_nodes": "RESOURCE_ID string, NODE_ID string",
+    "storage_ratings": "RESOURCE_ID string, MAX_STORED_MWH double",
+    "node_zones": "node string, zone string",
 }
 
 FUEL_COLUMNS = (

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 TABLES = (
     "lmp", "anc_prices", "market_revenue", "market_volume", "market_price", "fleet_capacity",
     "system_load", "fuel_mix", "renewables", "gen_capabilities", "master_list", "resource_nodes",
+    "storage_ratings", "node_zones",
 )
 
 
