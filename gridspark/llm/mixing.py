@@ -137,8 +137,8 @@ def training_order(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return copies.orderBy("__mix_at", id_col).select(*columns)
 
 
-def with_stored_order(docs: DataFrame) -> DataFrame:
-    """``docs``, as read from the Parquet files of a sorted table, with each row's place in that table as ``position``.
+def with_stored_order(docs: DataFrame, name: str = "position") -> DataFrame:
+    """``docs``, as read from the Parquet files of a sorted table, with each row's place in that table as ``name``.
 
     Spark numbers the files in the order of the table but reads large ones first, so the rows
     themselves come in no useful order.  Positions count from 0 without gaps.
@@ -147,5 +147,5 @@ def with_stored_order(docs: DataFrame) -> DataFrame:
     number = F.regexp_extract("__mix_file", r"^part-(\d+)", 1).try_cast("long")
     earlier = Window.orderBy(number, "__mix_file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("__mix_file").count().select("__mix_file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__mix_before"))
-    rows = rows.join(F.broadcast(files), "__mix_file")
-    return rows.select(*docs.columns, (F.col("__mix_before") + F.col("__mix_row")).alias("position"))
+    rows = rows.join(F.broadcast(files), "__mix_file")  # one row per file, and Spark's driver lists all files anyway
+    return rows.select(*docs.columns, (F.col("__mix_before") + F.col("__mix_row")).alias(name))

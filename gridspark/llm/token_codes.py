@@ -12,7 +12,10 @@ a doc_id come first; rows that share a doc_id are ordered by text.
 
 from __future__ import annotations
 
+import functools
 import os
+import string
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -24,37 +27,89 @@ from pyspark.sql import functions as F
 
 SEGMENT_IDS = 1 << 20
 RANK_BITS = 512
-CACHED_WORDS = 300_000
+#: Marks that may end a word; an apostrophe can begin a pre-token such as 's and is left out.
+MARKS = string.punctuation.replace("'", "").encode()
+CACHED_WORDS = 500_000
+WORDS_AT_ONCE = 5000
+DOCS_AT_ONCE = 200
 SEGMENTS = (
     "shard int, start long, doc_ids array<bigint>, ends array<int>, chunks array<binary>, more array<binary>, ranks array<binary>"
 )
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose pre-tokens never span white space, one distinct word at a time."""
+    """Encodes texts with a tokenizer whose pre-tokens never span white space, one distinct word at a time.
+
+    Words are remembered, the least recently seen half being dropped now and then, and a worker
+    process keeps its encoder from task to task.  Most new words are letters with marks at their end.  If
+    the tokenizer cuts such words there, which samples tell, their letters are encoded once for
+    all marks and, where it ignores case and they are ASCII, for all cases.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.encode("utf-8", "surrogatepass").split()
-        known = self.known
-        if new := [w for w in set(words) if w not in known]:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in new], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            of = np.array(found.word_ids, np.int64)
-            ends = np.searchsorted(of, np.arange(len(new)), side="right").tolist()
-            start = 0
-            for w, end in zip(new, ends):
-                known[w] = ids[start:end].tobytes()
-                start = end
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model  # each access to it takes a while
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        letters = string.ascii_letters.encode()
+        self.ignores_case = self._whole([b"Word"]) == self._whole([b"wORD"])
+        samples = [letters, b"Word", b"tokenization", *(word + marks for word in (b"it", "Été".encode(), letters) for marks in (MARKS, b"..", *(MARKS[i : i + 1] for i in range(len(MARKS)))))]
+        self.cuts_marks = True
+        self.cuts_marks = [ids.tobytes() for ids in self.encode([w.decode() for w in samples])] == self._whole(samples)
+        self.recent.clear()
+
+    def _whole(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words by the tokenizer's full course."""
+        found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words)), side="right")).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _letters(self, word: bytes) -> bytes:
+        """Ids of ASCII letters, which are one pre-token."""
+        key = word.lower() if self.ignores_case else word
+        if (ids := self.recent.get(key)) is None:
+            found = [token.id for token in self.model.tokenize(key.decode())]
+            ids = self.recent[key] = struct.pack(f"<{len(found)}I", *found)
+        return ids
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = [text.encode("utf-8", "surrogatepass").split() for text in texts]
+        if len(self.recent) > CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
+        recent, rest, marked = self.recent, set(), []
+        for word in set().union(*split).difference(recent):
+            if (ids := self.older.get(word)) is not None:
+                recent[word] = ids
+                continue
+            letters = word.rstrip(MARKS) if self.cuts_marks else b""
+            if letters.isalpha():
+                ids = self._letters(letters)
+            elif letters == word or not letters.decode("utf-8", "replace").isalpha():
+                rest.add(word)
+                continue
+            elif (ids := recent.get(letters)) is None:
+                rest.add(letters)
+            if marks := word[len(letters) :]:
+                marked.append((word, letters, marks))
+                if marks not in recent:
+                    rest.add(marks)
+            if ids is not None:
+                recent[letters] = ids
+        rest = list(rest)
+        for start in range(0, len(rest), WORDS_AT_ONCE):
+            words = rest[start : start + WORDS_AT_ONCE]
+            recent.update(zip(words, self._whole(words)))
+        recent.update((word, recent[letters] + recent[marks]) for word, letters, marks in marked)
+        return [np.frombuffer(b"".join(map(recent.__getitem__, words)), "<u4") for words in split]
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def pack(ids: np.ndarray) -> tuple[list[bytes], list[bytes], list[bytes]]:
@@ -93,7 +148,7 @@ def write_token_codes(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """Encode every text, append ``end_id`` and write the segments to the folder ``path``."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, start = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         schema = pa.schema([
             ("shard", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())),
             ("chunks", pa.list_(pa.binary())), ("more", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary())),
@@ -105,10 +160,10 @@ def write_token_codes(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             ends = np.cumsum([len(p) for p in parts], dtype=np.int32)
             return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip([[shard], [start], [doc_ids], [ends], *levels], schema)], schema=schema)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+        for batch in (b.slice(i, DOCS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCS_AT_ONCE)):
+            for doc_id, ids in zip(batch.column(0), encoder.encode([text.as_py() or "" for text in batch.column(1)])):
                 doc_ids.append(doc_id.as_py())
-                parts.append(np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id)))
+                parts.append(np.append(ids, np.uint32(end_id)))
                 size += len(parts[-1])
                 if size >= SEGMENT_IDS:
                     yield flush()
