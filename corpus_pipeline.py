@@ -39,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every document, with its place in the training order."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encode_documents(mixing.with_stored_order(docs), model, "doc_id", "text", F.col("position"))
+    placed = mixing.with_stored_order(docs, "__place")
+    return pieces.encode_documents(placed, model, "doc_id", "text", F.col("__place").alias("position"))
 
 
 STAGES = [
