@@ -147,6 +147,26 @@ def new_operational_assets(gen_capabilities: DataFrame, date="2025-01-01") -> Da
     return battery_versions(gen_capabilities).where(F.col("cod") >= date_lit(date)).orderBy("cod")
 
 
+def battery_capacity_history(gen_capabilities: DataFrame) -> DataFrame:
+    """Each battery's capacity as runs of days without overlap: when it came, grew and went.
+
+    A resource's capacity can only change where one of its versions begins or ends.  At each such date the
+    version in force is chosen as everywhere here; equal neighbours then form one run.
+    """
+    versions = battery_versions(gen_capabilities).where("net_dependable_capacity IS NOT NULL AND valid_from IS NOT NULL")
+    versions = versions.groupBy("resource_id").agg(F.collect_set(F.struct(
+        "valid_from", (-F.col("net_dependable_capacity")).alias("less"), F.greatest("cod", "valid_from").alias("first"), "valid_to")).alias("versions"))
+    in_force = """explode(transform(array_distinct(concat(versions.first, filter(versions.valid_to, d -> d IS NOT NULL))),
+        d -> struct(d AS date, -array_min(filter(versions, v -> v.first <= d AND (v.valid_to IS NULL OR v.valid_to > d))).less AS mw)))"""
+    steps = versions.select("resource_id", F.expr(in_force).alias("step")).select("resource_id", "step.*")
+    by_date = Window.partitionBy("resource_id").orderBy("date")
+    steps = steps.withColumn("before", F.lag("mw").over(by_date)).where("NOT (mw <=> before)")
+    runs = steps.withColumn("end_date", F.lead("date").over(by_date)).where("mw IS NOT NULL")
+    return runs.select(
+        "resource_id", F.col("date").alias("start_date"), "end_date", F.col("mw").alias("capacity_mw"),
+        (F.col("mw") - F.coalesce("before", F.lit(0.0))).alias("change_mw"))
+
+
 def _in_force(expanded: DataFrame, extra=()) -> DataFrame:
     """Per (date, resource) the counting version with the earliest ``valid_from``, larger capacity on ties."""
     pick = F.min(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.operators import arbitrage, assets, comparisons, coverage, grid, prices, revenue
+from gridspark.operators import arbitrage, assets, comparisons, coverage, day_ahead, grid, prices, revenue
 from gridspark.sources import ranges
 from gridspark.sources.tables import read_table, union_by_name
 
@@ -426,3 +426,23 @@ def fleet_capture_rate(spark, tables_dir):
     """Monthly share of the spread at battery nodes that the fleet turned into energy revenue."""
     return comparisons.fleet_capture_rate(
         *(_t(spark, tables_dir, t) for t in ("lmp", "market_revenue", "fleet_capacity", "master_list", "resource_nodes")))
+
+
+def fleet_dispatch_report(spark, tables_dir, hub=comparisons.HUB):
+    """Energy, prices and cycles of the battery fleet per local day."""
+    return grid.fleet_dispatch_report(*(_t(spark, tables_dir, t) for t in ("fuel_mix", "lmp", "fleet_capacity")), hub)
+
+
+def battery_capacity_history(spark, tables_dir):
+    """Each battery's capacity over time, as runs of days."""
+    return assets.battery_capacity_history(_t(spark, tables_dir, "gen_capabilities"))
+
+
+def day_ahead_price_forecast(spark, tables_dir):
+    """Hourly day-ahead prices beside forecasts made from earlier days."""
+    return day_ahead.day_ahead_price_forecast(_t(spark, tables_dir, "lmp"))
+
+
+def day_ahead_schedule_backtest(spark, tables_dir):
+    """Monthly real-time spread earned by schedules made from day-ahead prices."""
+    return day_ahead.day_ahead_schedule_backtest(_t(spark, tables_dir, "lmp"))
