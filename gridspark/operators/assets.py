@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from gridspark.functions.time import date_lit, parse_date, period_end, period_step_months, utc_date
 from gridspark.functions.values import nan_to_null
 from gridspark.operators.common import fill_gaps
+from gridspark.session import ensure_checkpoint_dir
 from gridspark.sources.tables import require_columns
 
 BATTERY_SOURCE = "LESR"
+BROADCAST_KEYS = 1_000_000
 
 MASTER_LIST_COLUMNS = (
     "RESOURCE_ID", "GEN_UNIT_NAME", "NET_DEPENDABLE_CAPACITY", "NAMEPLATE_CAPACITY", "OWNER_OR_QF",
@@ -381,14 +383,20 @@ def key_filter_join(df: DataFrame, keys: DataFrame, on, carry: bool = False) ->
     keys = keys.where(cond)
     if carry:
         return df.join(keys, on, "inner")
-    return df.join(keys.select(*on).distinct(), on, "left_semi")
+    return df.join(keys.select(*on), on, "left_semi")
 
 
 def prices_for_keys(lmp: DataFrame, keys: DataFrame, market: str) -> DataFrame:
-    """Distinct intervals of one market at the given nodes: node, ts_utc, timestamp, lmp."""
+    """Distinct intervals of one market at the given nodes: node, ts_utc, timestamp, lmp.
+
+    The keys may come from a scan of the prices themselves, whose size says nothing about them, so they
+    are worked out and counted first: a short list is broadcast and prices stay where they are.
+    """
     from gridspark.operators.prices import distinct_intervals, price_rows
 
-    raw = key_filter_join(lmp, keys, "node")
+    ensure_checkpoint_dir(lmp.sparkSession)
+    keys = keys.select("node").distinct().checkpoint()
+    raw = key_filter_join(lmp, F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "node")
     return distinct_intervals(price_rows(raw, market)).select("node", "ts_utc", "timestamp", "lmp")
 
 

@@ -88,11 +88,6 @@ def negative_streak(spark, tables_dir, market="da"):
     return prices.negative_streak(_t(spark, tables_dir, "lmp"), market)
 
 
-def price_extremes(spark, tables_dir, first_date=SPAN_START, final_date=None):
-    """Daily minimum and maximum day-ahead price per node over a closed local date range."""
-    return prices.price_extremes(_t(spark, tables_dir, "lmp"), first_date, final_date)
-
-
 def congestion_prices(spark, tables_dir, first_date=SPAN_START, final_date=None):
     """Day-ahead congestion component per node and hour over a closed local date range."""
     return prices.congestion_prices(_t(spark, tables_dir, "lmp"), first_date, final_date)
@@ -108,11 +103,6 @@ def distinct_price_rows(spark, tables_dir):
     return prices.distinct_price_rows(_t(spark, tables_dir, "lmp"))
 
 
-def node_daily_price_summary(spark, tables_dir):
-    """One row per node, market and local day with the statistics used to rank battery sites."""
-    return prices.node_daily_price_summary(_t(spark, tables_dir, "lmp"))
-
-
 def node_spread_ranking(spark, tables_dir, start=SPAN_START, end=SPAN_END, market="da", k=20):
     """Top ``k`` nodes by mean daily TB spread over a period, to shortlist battery sites."""
     return prices.node_spread_ranking(_t(spark, tables_dir, "lmp"), start, end, market, k)
@@ -261,22 +251,6 @@ def service_group_revenue(spark, tables_dir, agg_energy=False, agg_rt_energy=Tru
     return revenue.service_group_revenue(_t(spark, tables_dir, "market_revenue"), agg_energy, agg_rt_energy, agg_as)
 
 
-def index_lookback(spark, tables_dir, start=SPAN_START, freq="month", agg_size=6):
-    """Revenue index summed per month or quarter from ``start``, with an optional block average."""
-    return revenue.index_lookback(
-        _t(spark, tables_dir, "market_revenue"), _t(spark, tables_dir, "fleet_capacity"), start, freq, agg_size
-    )
-
-
-def revenue_waterfall(spark, tables_dir, ref_start=SPAN_START, ref_end="2024-11-03", curr_start="2024-11-03",
-                      curr_end=SPAN_END):
-    """Revenue waterfall: reference-period index total, then the change per service to the current period."""
-    return revenue.revenue_waterfall(
-        _t(spark, tables_dir, "market_revenue"), _t(spark, tables_dir, "fleet_capacity"),
-        curr_end=curr_end, ref_start=ref_start, ref_end=ref_end, curr_start=curr_start,
-    )
-
-
 def volume_pivot(spark, tables_dir):
     """Contracted volume per local interval and label (long form); labels absent in an interval are absent."""
     return revenue.volume_pivot(_t(spark, tables_dir, "market_volume"))
@@ -335,16 +309,6 @@ def fleet_capacity_asof(spark, tables_dir, first="2021-01-01", final="2025-06-30
     return assets.fleet_capacity_asof(_t(spark, tables_dir, "gen_capabilities"), first, final)
 
 
-def fleet_buildout(spark, tables_dir, freq="month", first="2021-01-01", final="2025-06-30"):
-    """Existing and new battery capacity at each month or quarter end, from the capability versions."""
-    return assets.fleet_buildout(_t(spark, tables_dir, "gen_capabilities"), freq, first, final)
-
-
-def fleet_buildout_from_index_capacity(spark, tables_dir, freq="month", first="2021-01-01", final="2025-06-30"):
-    """Build-out from the index's daily fleet capacity: last known capacity per period, existing and new."""
-    return assets.fleet_buildout_from_index_capacity(_t(spark, tables_dir, "fleet_capacity"), freq, first, final)
-
-
 def period_end_capacity(spark, tables_dir, freq="month"):
     """Last known fleet capacity in each month or quarter, with the date it was known."""
     return assets.period_end_capacity(_t(spark, tables_dir, "fleet_capacity"), freq)

@@ -4,11 +4,13 @@ import inspect
 
 import pytest
 
+from gridspark.operators import prices
 from gridspark.plans import market_jobs
 
 from .oracle import spark_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+from gridspark.sources.tables import read_table
 
 
 def _jobs():
@@ -48,7 +50,8 @@ def test_period_bounds_reach_the_scan(spark, sf_dir, name):
     old = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        plan = _plan(getattr(market_jobs, name)(spark, sf_dir))
+        job = getattr(market_jobs, name, None)
+        plan = _plan(job(spark, sf_dir) if job else getattr(prices, name)(read_table(spark, sf_dir, "lmp")))
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
