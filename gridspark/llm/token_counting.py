@@ -4,7 +4,7 @@ A text is cut into leaves at places where the tokenizer always starts a new pre-
 line break behind a letter, digit or sentence mark.  Counts of leaves therefore add up to the count of
 the text.  Two segment trees over the leaves hold sums of characters and of tokens: the first finds
 the leaves that an edit touches, the second is updated along one path.  Only those leaves are encoded
-again, with a neighbour where the edit destroyed the cut between them.
+again, once for all their edits, with a neighbour where an edit destroyed the cut between them.
 
 Trees are arrays in heap order (root at 1, leaves in the upper half) and live in the document's own
 row, so nothing is shuffled.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -73,24 +74,41 @@ def find(tree: list[int], offset: int) -> tuple[int, int]:
     return i - half, start
 
 
-def edit(text: str, chars: list[int], tokens: list[int], start: int, end: int, new: str, count) -> tuple[str, int]:
-    """Replace ``text[start:end]`` and update both trees; returns the text and how many characters were encoded."""
-    half = len(chars) // 2
-    first, at = find(chars, start)
-    if start == at and at:  # the leaf loses the character that made its cut safe
-        first, at = find(chars, at - 1)
-    last, until = find(chars, max(start, end - 1))
-    until += chars[half + last]
-    until = max(until, end)
-    region = text[at:start] + new + text[end:until]
-    while until < len(text) and not LAST.search(region or text[:at][-1:] or "a"):
-        last, _ = find(chars, until)
-        region += text[until : until + chars[half + last]]
-        until += chars[half + last]
-    for leaf in range(first, last + 1):
-        put(chars, leaf, len(region) if leaf == first else 0)
-        put(tokens, leaf, count(region) if leaf == first else 0)
-    return text[:at] + region + text[until:], len(region)
+def edit(text: str, chars: list[int], tokens: list[int], edits: list[dict], count) -> tuple[str, int]:
+    """Apply ascending edits and update both trees; returns the text and how many characters were encoded.
+
+    Edits that touch the same or neighbouring leaves share a region, which is encoded once, so no
+    more characters are encoded than the new text has.
+    """
+    half, out, done, encoded, changes, i = len(chars) // 2, [], 0, 0, [], 0
+    while i < len(edits):
+        first, at = find(chars, edits[i]["start"])
+        if edits[i]["start"] == at and at:  # the leaf loses the character that made its cut safe
+            first, at = find(chars, at - 1)
+        last, here, until, new = first, at, at + chars[half + first], []
+        while True:
+            if i < len(edits) and edits[i]["start"] <= until:
+                new += [text[here : edits[i]["start"]], edits[i]["text"]]
+                here = edits[i]["end"]
+                i += 1
+                reach = here - 1
+            elif until < len(text) and not LAST.search(text[here:until] or next((x for x in reversed(new) if x), "a")):
+                reach = until  # the cut behind the region is no longer safe
+            else:
+                break
+            if reach >= until:
+                last, start = find(chars, reach)
+                until = start + chars[half + last]
+        region = "".join([*new, text[here:until]])
+        spare, parts = last - first, leaves(region)
+        parts = parts[:spare] + ["".join(parts[spare:])]
+        changes += zip_longest(range(first, last + 1), parts, fillvalue="")
+        out += [text[done:at], region]
+        done, encoded = until, encoded + len(region)
+    for leaf, part in changes:  # only now, since edits are placed by the old text
+        put(chars, leaf, len(part))
+        put(tokens, leaf, count(part))
+    return "".join([*out, text[done:]]), encoded
 
 
 def redactions(text: str) -> list[dict]:
@@ -150,11 +168,8 @@ def apply_edits(counted: DataFrame, ranks: str, edits) -> DataFrame:
         encode = load_encoding(ranks).encode_ordinary
 
         def of(doc_id, text, chars, tokens, own=None):
-            before, encoded = tokens[1], 0
-            todo = derive(text) if derive else own or []
-            for e in reversed(todo):  # from the end, so that earlier offsets stay valid
-                text, n = edit(text, chars, tokens, e["start"], e["end"], e["text"], lambda x: len(encode(x)))
-                encoded += n
+            before, todo = tokens[1], derive(text) if derive else own or []
+            text, encoded = edit(text, chars, tokens, todo, lambda x: len(encode(x)))
             return doc_id, text, chars, tokens, before, len(todo), encoded
 
         return of

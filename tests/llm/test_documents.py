@@ -123,7 +123,7 @@ def test_common_passage_does_not_crowd_one_mark(spark, monkeypatch, shared):
             strings[m] += n
         return max(strings.values())
 
-    assert most(repeats.NONE) >= repeats.CROWD > most(repeats.crowded_marks(df))
+    assert most(None) >= repeats.CROWD > most(repeats.crowded_marks(df))
 
 
 def test_mixing_targets_and_reruns(spark):
@@ -238,6 +238,24 @@ def test_token_counts_follow_edits(spark):
     assert count("") == 0
 
 
+def test_edits_of_shared_leaves_are_encoded_once():
+    """Random edits, many to a leaf, against counting the edited text afresh; edited counts can be edited again."""
+    encode = token_counting.load_encoding(tokenizer("byte_bpe_50k.tiktoken")).encode_ordinary
+    count, r = lambda t: len(encode(t)), random.Random(4)
+    for _ in range(150):
+        text = "".join(r.choice(["word ", "it's", "\n", "  ", "x.", " 12", "é,", "-"]) for _ in range(r.randrange(3000)))
+        parts = token_counting.leaves(text, 40)
+        chars, tokens = token_counting.build(list(map(len, parts))), token_counting.build(list(map(count, parts)))
+        for _ in range(2):
+            cuts = sorted(r.randint(0, len(text)) for _ in range(2 * r.choice([0, 1, 3, 60])))
+            edits = [{"start": a, "end": b, "text": r.choice(["", "", " ", "new", "\n a"])} for a, b in zip(cuts[::2], cuts[1::2])]
+            want = text
+            for e in reversed(edits):
+                want = want[: e["start"]] + e["text"] + want[e["end"] :]
+            text, encoded = token_counting.edit(text, chars, tokens, edits, count)
+            assert (text, chars[1], tokens[1]) == (want, len(want), count(want)) and encoded <= len(want)
+
+
 def test_sentence_pieces_match_the_library(spark):
     import sentencepiece
 
