@@ -38,7 +38,7 @@ LENGTH, MARK = 50, 20
 CHUNK = 1 << 17
 CROWD, SAMPLE = 1 << 15, 64  # strings in distinct segments that crowd a mark, estimated from one document in SAMPLE
 NO_ID = np.iinfo(np.int64).max
-NONE = np.zeros(0, np.uint64)
+CROWD_BITS, BUCKET_BITS = 26, 15  # crowded marks are known by their last bits; Spark builds bitmaps of 2^15 bits
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -80,6 +80,24 @@ def string_hashes(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) ->
     return whole ^ (whole >> np.uint64(29))
 
 
+class CrowdedMarks:
+    """A set of marks as one bit for each value of their last ``CROWD_BITS`` bits: at most 8 MB for any corpus.
+
+    A mark that shares these bits with a crowded one counts as crowded everywhere, which changes how
+    its strings travel but not what is found.
+    """
+
+    def __init__(self, bitmaps: dict[int, bytes]):
+        self.slot = np.zeros(1 << CROWD_BITS - BUCKET_BITS, np.int64)  # slot 0: no mark of the bucket is crowded
+        self.slot[list(bitmaps)] = np.arange(1, len(bitmaps) + 1)
+        self.bits = np.frombuffer(b"".join([bytes(1 << BUCKET_BITS - 3), *bitmaps.values()]), np.uint8)
+
+    def has(self, mark: np.ndarray) -> np.ndarray:
+        last = (mark & np.uint64((1 << CROWD_BITS) - 1)).astype(np.int64)
+        byte = self.bits[(self.slot[last >> BUCKET_BITS] << BUCKET_BITS - 3) + ((last & (1 << BUCKET_BITS) - 1) >> 3)]
+        return (byte >> (last & 7) & 1).astype(bool)
+
+
 class Block:
     """The documents of one block in ascending id order, end to end (rows without an id last)."""
 
@@ -93,10 +111,10 @@ class Block:
         self.rows = [r for _, _, r in rows]
         self.bytes = np.frombuffer(self.text, np.uint8)
 
-    def segments(self, crowded: np.ndarray = NONE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def segments(self, crowded: CrowdedMarks | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Mark, first string, number of strings and document (by place in the block) of each segment, in text order.
 
-        Strings under the ``crowded`` marks (ascending) are segments of their own.
+        Strings under the ``crowded`` marks are segments of their own.
         """
         mark = marks(self.bytes)
         doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.ends, prepend=0))[: len(mark)]
@@ -106,9 +124,9 @@ class Block:
         new[1:] = (mark[1:] != mark[:-1]) | (doc[1:] != doc[:-1])
         first = np.flatnonzero(new)
         mark, start, count, doc = mark[first], inside[first], np.diff(first, append=len(inside)), doc[first]
-        if not len(crowded):
+        if not crowded:
             return mark, start, count, doc
-        single = crowded[np.minimum(np.searchsorted(crowded, mark), len(crowded) - 1)] == mark
+        single = crowded.has(mark)
         times = np.where(single, count, 1)
         of = np.repeat(np.arange(len(mark)), times)
         start = start[of] + np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
@@ -117,8 +135,8 @@ class Block:
         return mark, start, count, doc
 
 
-def crowded_marks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """The marks whose distinct segments hold about ``CROWD`` strings or more, ascending."""
+def crowded_marks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> CrowdedMarks:
+    """The marks whose distinct segments hold about ``CROWD`` strings or more."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,8 +148,11 @@ def crowded_marks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     sample = docs.where(F.pmod(F.xxhash64(id_col, F.lit("crowd")), F.lit(SAMPLE)) == 0)
     found = sample.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(segments, "mark long, segment long, strings long")
-    crowded = found.distinct().groupBy("mark").agg(F.sum("strings").alias("strings")).where(F.col("strings") * SAMPLE >= CROWD).select("mark")
-    return np.sort(crowded.toArrow()["mark"].to_numpy().astype(np.int64).view(np.uint64))
+    crowded = found.distinct().groupBy("mark").agg(F.sum("strings").alias("strings")).where(F.col("strings") * SAMPLE >= CROWD)
+    last = F.col("mark").bitwiseAND(F.lit((1 << CROWD_BITS) - 1))
+    bitmaps = crowded.groupBy(F.shiftright(last, BUCKET_BITS).alias("bucket")).agg(
+        F.bitmap_construct_agg(last.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1))).alias("bits"))
+    return CrowdedMarks({r["bucket"]: bytes(r["bits"]) for r in bitmaps.collect()})
 
 
 def common_extension(prefix, powers, a, b, most: int) -> np.ndarray:
