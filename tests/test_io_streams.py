@@ -1,3 +1,4 @@
+import datetime as dt
 import io
 import os
 import zipfile
@@ -12,6 +13,7 @@ from gridspark.sources.published import read_published
 from gridspark.sources.tables import RAW_SCHEMAS, MissingColumnsError, read_table, require_columns
 from gridspark.streaming import jobs
 
+from .helpers import lmp_rows, pacific_hours
 from .oracle import spark_rows
 
 
@@ -143,6 +145,18 @@ def test_streamed_negative_counts_survive_restart(spark, small_dir, scratch):
     assert sum(r[3] for r in again) == distinct
 
 
+@pytest.mark.parametrize("run", [jobs.run_negative_price_counts])
+def test_a_stream_writes_one_file_a_day_for_each_batch(spark, scratch, run):
+    src, table = os.path.join(scratch, "feed"), os.path.join(scratch, "t")
+    days = [dt.date(2024, 12, d) for d in (1, 2, 3)]
+    rows = [row for node in range(40) for day in days for row in pacific_hours(day, [5.0, -1.0], f"N{node}", "RTM")]
+    lmp_rows(spark, rows).repartition(4).write.parquet(src)
+    run(spark, src, table, os.path.join(scratch, "c"))
+    got = read_published(spark, table)
+    assert got.count() == got.where("n_rows = 2").count() == 120
+    assert len(got.inputFiles()) == len(days)
+
+
 def test_bounded_state_streams_give_the_same_result_on_timely_data(spark, small_dir, scratch):
     from gridspark.operators import grid
 
