@@ -145,7 +145,7 @@ def test_streamed_negative_counts_survive_restart(spark, small_dir, scratch):
     assert sum(r[3] for r in again) == distinct
 
 
-@pytest.mark.parametrize("run", [jobs.run_negative_price_counts])
+@pytest.mark.parametrize("run", [jobs.run_negative_price_counts, jobs.run_rt_daily_spreads])
 def test_a_stream_writes_one_file_a_day_for_each_batch(spark, scratch, run):
     src, table = os.path.join(scratch, "feed"), os.path.join(scratch, "t")
     days = [dt.date(2024, 12, d) for d in (1, 2, 3)]
