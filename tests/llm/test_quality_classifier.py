@@ -31,7 +31,9 @@ def test_votes_equal_a_plain_search(spark):
             vector = model.vectors(quality_classifier.term_counts(texts[row.doc_id])[None])[0]
             votes = sorted(((float(np.dot(vector, e)), y) for e, y in zip(model.examples, model.labels)), reverse=True)
             votes = [(c, y) for c, y in votes if c >= max(votes[14][0] - 1e-6, 1e-6)]
-            assert abs(row.score - sum(c * y for c, y in votes) / sum(c for c, _ in votes)) < 1e-3
+            # Without a similar example, the share of label 1 among the examples is the score.
+            want = sum(c * y for c, y in votes) / sum(c for c, _ in votes) if votes else 14 / 30
+            assert abs(row.score - want) < 1e-3
 
 
 def test_no_examples_and_no_documents(spark):
