@@ -9,7 +9,7 @@ partitioned by key.  Their ``max_delay`` option bounds it with a watermark inste
 ignoring rows later than that is acceptable.
 
 Results go to Parquet tables.  Aggregates are upserted by key from ``foreachBatch`` into published
-tables partitioned by local day, so a late row rewrites only its day, a stop leaves the table before
+tables partitioned by local month, so a late row rewrites only its month, a stop leaves the table before
 or after the batch, and a batch replayed after a restart rewrites the same rows.  Append sinks use Spark's file sink, whose
 log makes each batch's files visible exactly once.
 """
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridspark.functions import arrays as A
-from gridspark.functions.time import strip_offset
+from gridspark.functions.time import month_start, strip_offset
 from gridspark.functions.values import nan_to_null
 from gridspark.operators.prices import price_rows
-from gridspark.sources.published import read_published, upsert
+from gridspark.sources.published import publish, read_published, upsert
 from gridspark.sources.tables import schema_of
 
 
@@ -74,13 +74,26 @@ def negative_counts_from_sets(sets: DataFrame) -> DataFrame:
     )
 
 
+def upsert_daily(rows: DataFrame, table: str, keys) -> None:
+    """Insert or replace daily rows by key in a table partitioned by month.
+
+    A day has one small row per node, so a folder for each day would cost more to write and list than
+    its rows.  A table that still has such folders is first written again by month.
+    """
+    month = month_start("day")
+    current = read_published(rows.sparkSession, table)
+    if current is not None and "month" not in current.columns:
+        publish(current.withColumn("month", month), table, ["month"])
+    upsert(rows.withColumn("month", month), table, keys, ["month"])
+
+
 def run_rt_daily_spreads(spark: SparkSession, source: str, table: str, checkpoint: str, trigger=None,
                          max_files_per_trigger=None):
     """Maintain each node's daily real-time TB4 spread (48 five-minute prices each side) as rows arrive."""
     sets = daily_interval_sets(stream_table(spark, source, schema_of("lmp"), max_files_per_trigger), "rt")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spreads_from_sets(batch), table, ["node", "day"], ["day"])
+        upsert_daily(spreads_from_sets(batch), table, ["node", "day"])
 
     writer = sets.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, trigger)
@@ -92,7 +105,7 @@ def run_negative_price_counts(spark: SparkSession, source: str, table: str, chec
     sets = daily_interval_sets(stream_table(spark, source, schema_of("lmp"), max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(negative_counts_from_sets(batch), table, ["node", "market", "day"], ["day"])
+        upsert_daily(negative_counts_from_sets(batch), table, ["node", "market", "day"])
 
     writer = sets.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, trigger)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridspark.operators import prices
 from gridspark.plans import curation
 from gridspark.sources import files
-from gridspark.sources.published import read_published
+from gridspark.sources.published import publish, read_published
 from gridspark.sources.tables import RAW_SCHEMAS, MissingColumnsError, read_table, require_columns
 from gridspark.streaming import jobs
 
@@ -154,7 +154,25 @@ def test_a_stream_writes_one_file_a_day_for_each_batch(spark, scratch, run):
     run(spark, src, table, os.path.join(scratch, "c"))
     got = read_published(spark, table)
     assert got.count() == got.where("n_rows = 2").count() == 120
-    assert len(got.inputFiles()) == len(days)
+    assert len(got.inputFiles()) == 1  # the days of a month share it
+
+
+@pytest.mark.parametrize("run, keys", [(jobs.run_negative_price_counts, ["node", "market", "day"]), (jobs.run_rt_daily_spreads, ["node", "day"])])
+def test_streamed_daily_tables_have_one_file_a_month(spark, scratch, run, keys):
+    src, table, ckpt = (os.path.join(scratch, x) for x in ("feed", "t", "c"))
+    days = [dt.date(2024, month, d) for month in (10, 11, 12) for d in (1, 2, 3, 20)]
+    rows = [row for node in range(5) for day in days for row in pacific_hours(day, [5.0, -1.0], f"N{node}", "RTM")]
+    lmp_rows(spark, rows).repartition(4).write.parquet(src)
+    run(spark, src, table, ckpt)
+    first = read_published(spark, table)
+    assert first.count() == 60 and len(first.inputFiles()) == 3
+    # A table with a folder for each day goes on by month, and a late price changes only its own row.
+    publish(first.drop("month"), table, ["day"])
+    lmp_rows(spark, pacific_hours(days[0], [5.0, -1.0, 7.0], "N0", "RTM")).write.mode("append").parquet(src)
+    run(spark, src, table, ckpt)
+    again = read_published(spark, table)
+    assert len(again.inputFiles()) == 3 and again.select(*keys).distinct().count() == again.count() == 60
+    assert [(r.node, r.day) for r in again.where("n_rows <> 2").collect()] == [("N0", days[0])]
 
 
 def test_bounded_state_streams_give_the_same_result_on_timely_data(spark, small_dir, scratch):
