@@ -12,6 +12,7 @@ Texts are split into pieces at sentence marks, and pieces into words.  The steps
    lighter than the least count are abandoned.  Only phrases at either end of a task's range can go on in
    the next one; those are reported whatever their weight and summed afterwards.
 5. Each phrase meets the counts of its parts, once per place where it can be cut.
+6. Shares of a language rank their phrases first, and only the best of every share are ranked together.
 
 A hot leading word or pair spreads over several ranges like any other, and no task holds more than its
 range.  Null text has no words, null language is ``und``, and repeated rows count again.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.llm.staging import staged
@@ -34,6 +35,7 @@ LONGEST = 5
 BLOCK_WORDS = 1 << 20
 PART_SUFFIXES = 2 << 20
 SLICE_BYTES = 1 << 22
+SHARES = 32
 #: Lower-cases A-Z, ends a piece at each of ``.,;:!?`` and line feed to carriage return, and makes a tab a space.
 _MARKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
 
@@ -155,6 +157,15 @@ def _phrase_counter(least: int):
     return counted
 
 
+def shortlist(phrases: DataFrame, best: int, *order: Column) -> DataFrame:
+    """The ``best`` phrases of each of the ``SHARES`` shares of a language, with all that tie with the last.
+
+    The best phrases of the whole language are among them.
+    """
+    share = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(SHARES))).orderBy(*order)
+    return phrases.withColumn("rank", F.rank().over(share)).where(F.col("rank") <= best).drop("rank")
+
+
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100, cover_percent: int = 100,
                  best: int = 2000) -> DataFrame:
     """The ``best`` phrases of two to five words of each language.
@@ -204,11 +215,12 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     free = scored.join(covered, "phrase", "left").where(F.coalesce(100 * F.col("longer") < cover_percent * F.col("a"), F.lit(True)))
 
     # Only phrases that can reach the ranks asked for are spelled out.
-    by_lang = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    top = staged(free.withColumn("rank", F.rank().over(by_lang)).where(F.col("rank") <= best).drop("longer"), "best_phrases")
+    order = [F.desc("score"), F.desc("a")]
+    top = staged(shortlist(free.drop("longer"), best, *order), "best_phrases")
     spelled = top.select("phrase", F.posexplode("phrase").alias("at", "number")).join(frequent.select("number", "word"), "number")
     spelled = spelled.groupBy("phrase").agg(F.array_sort(F.collect_list(F.struct("at", F.col("word").cast("string").alias("word")))).alias("words"))
     spelled = spelled.select("phrase", F.array_join("words.word", " ").alias("spelled"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "spelled")
-    ranked = top.drop("rank").join(spelled, "phrase").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    order.append(F.asc("spelled"))
+    by_lang = Window.partitionBy("lang").orderBy(*order)
+    ranked = shortlist(top.join(spelled, "phrase"), best, *order).withColumn("rank", F.row_number().over(by_lang)).where(F.col("rank") <= best)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), F.col("spelled").alias("phrase"), "a", "l", "r", "n", "score")

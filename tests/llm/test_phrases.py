@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridspark.llm import phrases
 from tests.llm.helpers import lower
@@ -67,3 +68,21 @@ def test_quicksort_finds_every_heavy_prefix():
             if all(row[:depth]):
                 want[tuple(map(int, row[:depth]))] += int(n)
     assert dict(phrases.heavy_prefixes(words, weight, 90)) == {p: n for p, n in want.items() if n >= 90}
+
+
+def test_few_phrases_of_a_language_are_ranked_together(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARES", 4)
+    rows = [(lang, [i, i + 1], i * 7919 % 3001) for lang, n in (("en", 3000), ("fr", 6)) for i in range(n)]
+    df = spark.createDataFrame(rows, "lang string, phrase array<int>, score long")
+    got = [(r.lang, r.phrase, r.score) for r in phrases.shortlist(df, 10, F.desc("score")).collect()]
+    assert len([r for r in got if r[0] == "en"]) == 40
+    for lang in ("en", "fr"):
+        best = sorted((r for r in rows if r[0] == lang), key=lambda r: -r[2])[:10]
+        assert sorted((r for r in got if r[0] == lang), key=lambda r: -r[2])[:10] == best
+
+
+def test_ties_at_the_last_rank_go_by_spelling(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARES", 3)
+    rows = [("en", f"left{i} right{i}.") for i in range(200) for _ in range(5)]
+    got = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=5, best=20).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, 5, 100, 20)
