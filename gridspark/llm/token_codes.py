@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,22 +29,34 @@ from pyspark.sql import functions as F
 SEGMENT_IDS = 1 << 20
 RANK_BITS = 512
 #: Marks that may end a word; an apostrophe can begin a pre-token such as 's and is left out.
-MARKS = string.punctuation.replace("'", "").encode()
+MARKS = string.punctuation.replace("'", "")
 CACHED_WORDS = 500_000
 WORDS_AT_ONCE = 5000
-DOCS_AT_ONCE = 200
+SLICE_BYTES = 4 << 20
+#: Characters that stand for bytes in byte-level vocabularies, where they are not those of Latin-1.
+BYTE_LETTERS = {byte: 162 + byte for byte in range(127, 161)} | {173: 323}
+#: Little-endian ids by their number.
+PACKED = [struct.Struct(f"<{n}I").pack for n in range(16)]
 SEGMENTS = (
     "shard int, start long, doc_ids array<bigint>, ends array<int>, chunks array<binary>, more array<binary>, ranks array<binary>"
 )
 
 
+def _to_list(values: pa.Array) -> list:
+    """``values.to_pylist()`` by way of numpy, which is several times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer whose pre-tokens never span white space, one distinct word at a time.
 
-    Words are remembered, the least recently seen half being dropped now and then, and a worker
-    process keeps its encoder from task to task.  Most new words are letters with marks at their end.  If
-    the tokenizer cuts such words there, which samples tell, their letters are encoded once for
-    all marks and, where it ignores case and they are ASCII, for all cases.
+    Arrow finds the distinct words of some texts.  Most are letters with marks at their end.  If the
+    tokenizer cuts such words there, which samples tell, their letters are encoded once for all
+    marks and, where it ignores case and they are ASCII, for all cases.  Letters below U+0300, which no
+    normal form changes, go straight to the tokenizer's model if samples of them all get the same ids there.
+
+    Parts of words are remembered, the least recently seen half being dropped now and then, and a worker
+    process keeps its encoder from task to task.
     """
 
     def __init__(self, path: str):
@@ -52,59 +65,76 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model  # each access to it takes a while
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        letters = string.ascii_letters.encode()
-        self.ignores_case = self._whole([b"Word"]) == self._whole([b"wORD"])
-        samples = [letters, b"Word", b"tokenization", *(word + marks for word in (b"it", "Été".encode(), letters) for marks in (MARKS, b"..", *(MARKS[i : i + 1] for i in range(len(MARKS)))))]
-        self.cuts_marks = True
-        self.cuts_marks = [ids.tobytes() for ids in self.encode([w.decode() for w in samples])] == self._whole(samples)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.ignores_case = self._whole(["Word"]) == self._whole(["wORD"])
+        self.plain_below, self.cuts_marks = "\x80", True
+        letters = string.ascii_letters
+        self.cuts_marks = self._agrees([letters, "Word", "tokenization", *(word + marks for word in ("it", "Été", letters) for marks in (MARKS, "..", *MARKS))])
+        self.plain_below = "\u0300"
+        if not self._agrees([word for c in map(chr, range(0x80, 0x300)) if c.isalpha() for word in (c, f"Se{c}or", f"{c}t{c}")]):
+            self.plain_below = "\x80"
+
+    def _agrees(self, samples: list[str]) -> bool:
+        found = self._words(pa.array(samples)).to_pylist()
         self.recent.clear()
+        return found == self._whole(samples)
 
-    def _whole(self, words: list[bytes]) -> list[bytes]:
+    def _whole(self, words: list[str]) -> list[bytes]:
         """Ids of words by the tokenizer's full course."""
-        found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in words], is_pretokenized=True, add_special_tokens=False)
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
         ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words)), side="right")).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _letters(self, word: bytes) -> bytes:
-        """Ids of ASCII letters, which are one pre-token."""
-        key = word.lower() if self.ignores_case else word
-        if (ids := self.recent.get(key)) is None:
-            found = [token.id for token in self.model.tokenize(key.decode())]
-            ids = self.recent[key] = struct.pack(f"<{len(found)}I", *found)
-        return ids
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.encode("utf-8", "surrogatepass").split() for text in texts]
+    def _parts(self, parts: pa.Array) -> pa.Array:
+        """Ids of distinct parts of words, from memory where they are known."""
         if len(self.recent) > CACHED_WORDS:
             self.older, self.recent = self.recent, {}
-        recent, rest, marked = self.recent, set(), []
-        for word in set().union(*split).difference(recent):
-            if (ids := self.older.get(word)) is not None:
-                recent[word] = ids
+        parts = _to_list(parts)
+        recent, older, tokenize, rest = self.recent, self.older, self.model.tokenize, []
+        for part in parts:
+            if part in recent:
                 continue
-            letters = word.rstrip(MARKS) if self.cuts_marks else b""
-            if letters.isalpha():
-                ids = self._letters(letters)
-            elif letters == word or not letters.decode("utf-8", "replace").isalpha():
-                rest.add(word)
-                continue
-            elif (ids := recent.get(letters)) is None:
-                rest.add(letters)
-            if marks := word[len(letters) :]:
-                marked.append((word, letters, marks))
-                if marks not in recent:
-                    rest.add(marks)
-            if ids is not None:
-                recent[letters] = ids
-        rest = list(rest)
+            if (ids := older.get(part)) is None:
+                plain = part.isascii()
+                text = part.lower() if self.ignores_case and not plain else part
+                if not text.isalpha() or not plain and max(part) >= self.plain_below:
+                    rest.append(part)
+                    continue
+                if not plain:
+                    text = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+                found = [token.id for token in tokenize(text)]
+                ids = PACKED[len(found)](*found) if len(found) < len(PACKED) else np.array(found, "<u4").tobytes()
+            recent[part] = ids
         for start in range(0, len(rest), WORDS_AT_ONCE):
-            words = rest[start : start + WORDS_AT_ONCE]
-            recent.update(zip(words, self._whole(words)))
-        recent.update((word, recent[letters] + recent[marks]) for word, letters, marks in marked)
-        return [np.frombuffer(b"".join(map(recent.__getitem__, words)), "<u4") for words in split]
+            some = rest[start : start + WORDS_AT_ONCE]
+            recent.update(zip(some, self._whole(some)))
+        return pa.array([recent[part] for part in parts], pa.large_binary())
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words."""
+        letters = pc.ascii_rtrim(words, MARKS) if self.cuts_marks else words
+        # Lower case can turn a letter into a letter and a mark, which would join the marks that follow.
+        alpha = pc.and_(pc.utf8_is_alpha(letters), pc.invert(pc.match_substring(letters, "\u0130")))
+        stems = pc.if_else(alpha, letters, words)
+        if self.ignores_case:
+            stems = pc.if_else(pc.and_(alpha, pc.string_is_ascii(stems)), pc.ascii_lower(stems), stems)
+        stems = stems.dictionary_encode()
+        ids = self._parts(stems.dictionary).take(stems.indices)
+        marked = pc.and_(alpha, pc.not_equal(letters, words))
+        marks = [word[n:] for word, n in zip(_to_list(words.filter(marked)), _to_list(pc.utf8_length(letters.filter(marked))))]
+        marks = pa.array(marks, pa.string()).dictionary_encode()
+        marks = self._parts(marks.dictionary).take(marks.indices)
+        return pc.replace_with_mask(ids, marked, pc.binary_join_element_wise(ids.filter(marked), marks, pa.scalar(b"", pa.large_binary())))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of every text; null has none."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        ids = self._words(words.dictionary).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1, 8 * ids.offset)[split.offsets.to_numpy() - split.offsets[0].as_py()] // 4
+        return [np.frombuffer(ids.buffers()[2] or b"", "<u4", b - a, 4 * a) for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 
 @functools.lru_cache(maxsize=1)
@@ -144,6 +174,16 @@ def unpack(chunks, more, ranks, start: int, end: int) -> np.ndarray:
     return ids
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts, the last one apart, have at most ``SLICE_BYTES``."""
+    if batch.num_rows:
+        ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64)
+        cuts = [*np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def write_token_codes(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the segments to the folder ``path``."""
 
@@ -160,8 +200,8 @@ def write_token_codes(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             ends = np.cumsum([len(p) for p in parts], dtype=np.int32)
             return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip([[shard], [start], [doc_ids], [ends], *levels], schema)], schema=schema)
 
-        for batch in (b.slice(i, DOCS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCS_AT_ONCE)):
-            for doc_id, ids in zip(batch.column(0), encoder.encode([text.as_py() or "" for text in batch.column(1)])):
+        for batch in (part for b in batches for part in _slices(b)):
+            for doc_id, ids in zip(batch.column(0), encoder.encode(batch.column(1))):
                 doc_ids.append(doc_id.as_py())
                 parts.append(np.append(ids, np.uint32(end_id)))
                 size += len(parts[-1])

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -227,6 +228,29 @@ def test_token_codes_round_trip(spark, scratch):
     assert ordered(token_codes.read_documents(spark, f"{scratch}/codes").collect()) == ordered(want)
 
 
+def test_words_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    r = random.Random(4)
+    letters = [c for c in map(chr, [*range(0x80, 0x400), *range(0x1E00, 0x1F00)]) if c.isalpha()]
+    # Made-up words: letters of many alphabets, some of which gain or join a combining mark, before all kinds of marks.
+    words = ["Alİ.", "İ", "aİb,", "h\u0331", "H\u0331.", "e\u0301", "ΟΔΟΣ.", "it's", "'s", "x1.", "(a)", "--", "\u212a.", "日本.", "\x1c"]
+    words += ["".join(r.choices(letters, k=r.randrange(1, 6))) + r.choice(["", ".", ",\"", "a", "'"]) for _ in range(3000)]
+    texts = [None, "", " ", *words, " ".join(words), "\t" + "\u00a0 ".join(words) + "\n"]
+    want = [found.ids for found in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    encoder = token_codes.WordEncoder(path)
+    assert encoder.plain_below == "\u0300"
+    for start in (0, 1):
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string())[start:])] == want[start:]
+
+
+def test_words_of_western_alphabets_take_the_short_way(monkeypatch):
+    encoder = token_codes.WordEncoder(tokenizer("word_bpe_49k.json"))
+    monkeypatch.setattr(encoder, "_whole", lambda words: pytest.fail(f"whole course for {words}"))
+    assert all(len(ids) for ids in encoder.encode(pa.array(["Équation größer", "señor Ärger word"])))
+
+
 def test_token_counts_follow_edits(spark):
     path, (df, rows) = tokenizer("byte_bpe_50k.tiktoken"), documents(spark)
     count = lambda t: len(token_counting.load_encoding(path).encode_ordinary(t or ""))
